@@ -53,7 +53,8 @@ def page_outcomes(result_pages: DataFrame, search_runs: DataFrame | None = None,
     else:
         per_query = per_query.withColumn("max_pages", F.lit(None).cast("int"))
 
-    cap_last = F.greatest(F.col("max_pages"), F.lit(1)) - 1
+    # NULL max_pages means no cap (greatest() would skip the NULL, so test it).
+    cap_last = F.when(F.col("max_pages").isNotNull(), F.greatest(F.col("max_pages"), F.lit(1)) - 1)
     per_query = (per_query
                  .withColumn("stop_page", F.least(F.col("short_page"), cap_last))
                  .withColumn("last_page", F.coalesce("stop_page", "max_page")))
