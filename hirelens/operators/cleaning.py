@@ -104,8 +104,8 @@ def as_date(value) -> Column:
     return F.to_date(F.lit(value))
 
 
-def clean_jobs(flat: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
-    """Flattened survivor rows to ``jobs`` rows (26 columns, fixed order).
+def jobs_columns(as_of=None, strict: bool = False) -> list[Column]:
+    """The 26 ``jobs`` column expressions over flattened survivor columns.
 
     List text becomes arrays, salaries doubles, the publish date a date and the
     HTML description plain text; ``ingestion_date`` is ``as_of`` (today when
@@ -122,8 +122,12 @@ def clean_jobs(flat: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
         "ingestion_date": as_date(as_of),
         "description": clean_description("description_html"),
     }
-    return flat.select(*[converted[c].alias(c) if c in converted else F.col(c)
-                         for c in JOBS_COLUMNS])
+    return [converted[c].alias(c) if c in converted else F.col(c) for c in JOBS_COLUMNS]
+
+
+def clean_jobs(flat: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
+    """Flattened survivor rows to ``jobs`` rows (26 columns, fixed order)."""
+    return flat.select(*jobs_columns(as_of, strict))
 
 
 def build_jobs(records: DataFrame, as_of=None, strict: bool = False,
