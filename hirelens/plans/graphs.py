@@ -94,3 +94,12 @@ def skill_graph_communities(spark: SparkSession, tables_dir: str, min_lift: floa
     sizes = assigned.groupBy("label").agg(F.count(F.lit(1)).alias("n_skills"),
                                           F.min("skill").alias("community"))
     return assigned.join(sizes, "label").select("skill", "community", "n_skills")
+
+
+def near_duplicate_postings(spark: SparkSession, tables_dir: str, min_similarity: float = 0.85,
+                            jobs_path: str | None = None) -> DataFrame:
+    """Reposted jobs: pairs of postings whose cleaned descriptions are nearly
+    the same (Jaccard similarity of 5-word shingles)."""
+    from ..operators.similarity import near_duplicates
+    jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path)
+    return near_duplicates(jobs, "id", "description", min_similarity=min_similarity)
