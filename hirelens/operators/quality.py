@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from ..functions.parsing import parse_salary, run_timestamp
 from .validation import bad_date, bad_number
 
-_TOOLS = F.col("v5_processed_job_data.technical_tools")
-_SAL_MAX = F.col("v5_processed_job_data.yearly_max_compensation")
-_SAL_MIN = F.col("v5_processed_job_data.yearly_min_compensation")
-_COUNTRIES = F.col("v5_processed_job_data.workplace_countries")
+
+
+def _v5(field: str) -> Column:
+    return F.col(f"v5_processed_job_data.{field}")
 
 
 def _share(num: str, den: str) -> Column:
@@ -26,16 +26,17 @@ def _share(num: str, den: str) -> Column:
 
 def has_tools() -> Column:
     """A tools list that is present and has at least one element (even NULL)."""
-    return F.coalesce(F.size(_TOOLS) > 0, F.lit(False))
+    return F.coalesce(F.size(_v5("technical_tools")) > 0, F.lit(False))
 
 
 def has_salary() -> Column:
     """A readable, non-zero maximum salary."""
-    return F.coalesce(parse_salary(_SAL_MAX) != 0, F.lit(False))
+    return F.coalesce(parse_salary(_v5("yearly_max_compensation")) != 0, F.lit(False))
 
 
-def in_country(code: str, countries: Column = _COUNTRIES) -> Column:
+def in_country(code: str, countries: Column | None = None) -> Column:
     """The country list holds ``code`` exactly (case matters)."""
+    countries = _v5("workplace_countries") if countries is None else countries
     return F.coalesce(F.array_contains(countries, code), F.lit(False))
 
 
@@ -88,7 +89,7 @@ def conflicting_duplicates(records: DataFrame) -> DataFrame:
     slim = (records.where(F.col("id").isNotNull())
             .select("id", F.col("job_information.title").alias("t"),
                     F.sha2(F.col("job_information.description"), 256).alias("d"),
-                    _SAL_MAX.alias("s")))
+                    _v5("yearly_max_compensation").alias("s")))
     out = slim.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_records"),
         _distinct_with_null(F.col("t")).cast("bigint").alias("n_titles"),
@@ -120,7 +121,7 @@ def source_quality_report(records: DataFrame) -> DataFrame:
         F.count_if(has_tools()).cast("bigint").alias("with_tools"),
         F.count_if(has_salary()).cast("bigint").alias("with_salary"),
         F.count_if(bad_date()).cast("bigint").alias("bad_date"),
-        F.count_if(bad_number(_SAL_MIN) | bad_number(_SAL_MAX)).cast("bigint").alias("bad_salary"),
+        F.count_if(bad_number(_v5("yearly_min_compensation")) | bad_number(_v5("yearly_max_compensation"))).cast("bigint").alias("bad_salary"),
         F.count_if(F.col("enriched_company_data").isNull()).cast("bigint").alias("null_company"))
 
 

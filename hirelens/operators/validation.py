@@ -15,14 +15,27 @@ from ..functions.parsing import is_iso_date_text, is_number_text, parse_salary,
 PROBLEMS = ["null_id", "missing_title", "bad_posted_date", "bad_salary_min",
             "bad_salary_max", "salary_min_above_max"]
 
-_TITLE = F.col("job_information.title")
-_DATE = F.col("v5_processed_job_data.estimated_publish_date")
-_MIN = F.col("v5_processed_job_data.yearly_min_compensation")
-_MAX = F.col("v5_processed_job_data.yearly_max_compensation")
 
 
-def bad_date(c: Column = _DATE) -> Column:
+def _title() -> Column:
+    return F.col("job_information.title")
+
+
+def _date() -> Column:
+    return F.col("v5_processed_job_data.estimated_publish_date")
+
+
+def _min() -> Column:
+    return F.col("v5_processed_job_data.yearly_min_compensation")
+
+
+def _max() -> Column:
+    return F.col("v5_processed_job_data.yearly_max_compensation")
+
+
+def bad_date(c: Column | None = None) -> Column:
     """Publish date text present but not an ISO date that exists."""
+    c = _date() if c is None else c
     return c.isNotNull() & ~F.coalesce(is_iso_date_text(c), F.lit(False))
 
 
@@ -33,7 +46,7 @@ def bad_number(c: Column) -> Column:
 
 def problem_array() -> Column:
     """array<struct<problem, raw_value>> of a raw record's problems."""
-    lo, hi = parse_salary(_MIN), parse_salary(_MAX)
+    lo, hi = parse_salary(_min()), parse_salary(_max())
 
     def item(cond: Column, name: str, raw: Column | None) -> Column:
         raw = raw if raw is not None else F.lit(None).cast("string")
@@ -41,11 +54,11 @@ def problem_array() -> Column:
 
     return F.array_compact(F.array(
         item(F.col("id").isNull(), "null_id", None),
-        item(_TITLE.isNull() | (trim_whitespace(_TITLE) == ""), "missing_title", None),
-        item(bad_date(), "bad_posted_date", _DATE),
-        item(bad_number(_MIN), "bad_salary_min", _MIN),
-        item(bad_number(_MAX), "bad_salary_max", _MAX),
-        item(F.coalesce(lo > hi, F.lit(False)), "salary_min_above_max", _MIN),
+        item(_title().isNull() | (trim_whitespace(_title()) == ""), "missing_title", None),
+        item(bad_date(), "bad_posted_date", _date()),
+        item(bad_number(_min()), "bad_salary_min", _min()),
+        item(bad_number(_max()), "bad_salary_max", _max()),
+        item(F.coalesce(lo > hi, F.lit(False)), "salary_min_above_max", _min()),
     ))
 
 
