@@ -147,3 +147,33 @@ def upsert_jobs_incremental(spark: SparkSession, tables_dir: str, state_dir: str
     state_dir = state_dir or new_output_dir(spark, "jobs_state")
     upsert_runs(spark, tables_dir, state_dir, as_of)
     return current_jobs(spark, state_dir)
+
+
+def merge_history_runs(spark: SparkSession, tables_dir: str, history_dir: str,
+                       max_runs: int | None = None) -> DataFrame:
+    """Apply pending runs, ascending, to the stored type-2 history under
+    ``history_dir`` (versioned like the jobs state, with its own run log);
+    returns the history after the last applied run."""
+    from ..operators import history
+    done = applied_runs(spark, history_dir)
+    runs = [r for r in pending_runs(spark, tables_dir, history_dir)]
+    n = 0
+    for run in runs:
+        if max_runs is not None and n >= max_runs:
+            break
+        version = (done[-1][1] + 1) if done else 1
+        records = inputs.kept(spark, tables_dir).where(F.col("fetched_at") == run)
+        if done:
+            stored = spark.read.parquet(f"{history_dir}/versions/{done[-1][1]}/history")
+            merged = history.merge_history(stored, records)
+        else:
+            merged = history.history_state(records)
+        merged.write.mode("overwrite").parquet(f"{history_dir}/versions/{version}/history")
+        (spark.createDataFrame([(run, version, None)], LOG_SCHEMA)
+         .write.mode("append").parquet(f"{history_dir}/applied"))
+        done = applied_runs(spark, history_dir)
+        n += 1
+    if not done:
+        raise FileNotFoundError(f"no run applied under {history_dir}")
+    return (spark.read.parquet(f"{history_dir}/versions/{done[-1][1]}/history")
+            .select("id", "version", "valid_from", "valid_to", "title", "salary_max_raw"))
