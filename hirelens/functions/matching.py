@@ -42,6 +42,19 @@ def tools_text(tools: Column | str) -> Column:
     return F.lower(F.concat_ws(TOOLS_SEPARATOR, tools))
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a Column -> Column
+    function).
+
+    Catalyst inlines a derived column into every expression that references
+    it; an expression that uses its input many times (one test per taxonomy
+    term) would re-run an expensive input (such as HTML cleaning of a long
+    description) each time.  Binding it as the element of a one-element
+    array makes the lambda variable the single evaluation.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def match_terms(text: Column, terms: Sequence[str],
                 values: Sequence[Column] | None = None) -> Column:
     """Array of the terms found in ``text`` (already lower-cased), in the given
@@ -50,13 +63,16 @@ def match_terms(text: Column, terms: Sequence[str],
     array, never NULL.
 
     Each term costs a cheap substring test first; the regex only runs when the
-    substring is present.
+    substring is present.  The text is evaluated once per row.
     """
-    text = F.coalesce(text, F.lit(""))
     if values is None:
         values = [F.lit(t) for t in terms]
     if not terms:
         return F.array_compact(F.array(F.lit(None).cast("string")))
-    items = [F.when(F.instr(text, t) > 0, F.when(text.rlike(term_pattern(t)), v))
-             for t, v in zip(terms, values)]
-    return F.array_compact(F.array(*items))
+
+    def found(t: Column) -> Column:
+        items = [F.when(F.instr(t, term) > 0, F.when(t.rlike(term_pattern(term)), v))
+                 for term, v in zip(terms, values)]
+        return F.array_compact(F.array(*items))
+
+    return bind(F.coalesce(text, F.lit("")), found)

@@ -104,14 +104,11 @@ def as_date(value) -> Column:
     return F.to_date(F.lit(value))
 
 
-def jobs_columns(as_of=None, strict: bool = False) -> list[Column]:
-    """The 26 ``jobs`` column expressions over flattened survivor columns.
+# Flattened source field of each jobs column that is derived from another.
+_SOURCE_FIELD = {"posted_date": "posted_date_raw", "description": "description_html"}
 
-    List text becomes arrays, salaries doubles, the publish date a date and the
-    HTML description plain text; ``ingestion_date`` is ``as_of`` (today when
-    None).  With ``strict`` a malformed date or salary fails the job instead of
-    giving NULL.
-    """
+
+def _jobs_exprs(as_of=None, strict: bool = False) -> list[tuple[str, Column]]:
     converted = {
         "commitment": list_text_to_array("commitment"),
         "workplace_cities": list_text_to_array("workplace_cities"),
@@ -122,21 +119,43 @@ def jobs_columns(as_of=None, strict: bool = False) -> list[Column]:
         "ingestion_date": as_date(as_of),
         "description": clean_description("description_html"),
     }
-    return [converted[c].alias(c) if c in converted else F.col(c) for c in JOBS_COLUMNS]
+    return [(c, converted.get(c, F.col(c))) for c in JOBS_COLUMNS]
+
+
+def jobs_columns(as_of=None, strict: bool = False, columns: list[str] | None = None) -> list[Column]:
+    """The ``jobs`` column expressions (all 26, or ``columns``, in table
+    order) over flattened survivor columns.
+
+    List text becomes arrays, salaries doubles, the publish date a date and the
+    HTML description plain text; ``ingestion_date`` is ``as_of`` (today when
+    None).  With ``strict`` a malformed date or salary fails the job instead of
+    giving NULL.
+    """
+    wanted = set(columns) if columns else set(JOBS_COLUMNS)
+    return [e.alias(c) for c, e in _jobs_exprs(as_of, strict) if c in wanted]
 
 
-def clean_jobs(flat: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
-    """Flattened survivor rows to ``jobs`` rows (26 columns, fixed order)."""
-    return flat.select(*jobs_columns(as_of, strict))
+def clean_jobs(flat: DataFrame, as_of=None, strict: bool = False,
+               columns: list[str] | None = None) -> DataFrame:
+    """Flattened survivor rows to ``jobs`` rows (fixed column order)."""
+    return flat.select(*jobs_columns(as_of, strict, columns))
 
 
 def build_jobs(records: DataFrame, as_of=None, strict: bool = False,
-               latest: bool = False) -> DataFrame:
+               latest: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Kept records to ``jobs``: flatten, keep one record per id, clean.
 
-    Conversion runs after dedup, so only survivors are parsed (and, when
-    ``strict``, only a survivor's malformed value fails the job).
+    ``columns`` limits the output to some jobs columns; only the raw fields
+    they need are carried through the dedup shuffle, so a job that needs the
+    tools list never moves descriptions.  Repeated landings of a record need
+    no separate de-duplication here: copies are identical, so the smallest
+    record per id is the same with or without them.  Conversion runs after
+    dedup, so only survivors are parsed (and, when ``strict``, only a
+    survivor's malformed value fails the job).
     """
-    flat = flatten_postings(records, keep=SURVIVOR_ORDER)
+    cols = [c for c in JOBS_COLUMNS if not columns or c in columns]
+    needed = {_SOURCE_FIELD.get(c, c) for c in cols}
+    fields = [(n, p) for n, p in FLAT_FIELDS if n in needed or n == "id"]
+    flat = records.select(*SURVIVOR_ORDER, *[F.col(p).alias(n) for n, p in fields])
     survivors = choose_survivors(flat, latest=latest)
-    return clean_jobs(survivors, as_of=as_of, strict=strict)
+    return clean_jobs(survivors, as_of=as_of, strict=strict, columns=cols)

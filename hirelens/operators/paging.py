@@ -75,19 +75,22 @@ def page_outcomes(result_pages: DataFrame, search_runs: DataFrame | None = None,
 
 
 def kept_records(raw_postings: DataFrame, result_pages: DataFrame,
-                 search_runs: DataFrame | None = None, page_size: int = 40) -> DataFrame:
+                 search_runs: DataFrame | None = None, page_size: int = 40,
+                 distinct: bool = True) -> DataFrame:
     """The landed records a finished batch holds: records of non-failed
     (fetched_at, query) on pages up to the stop page, one row per
-    (batch_name, page, pos) however often it landed.  All raw columns are kept.
+    (batch_name, page, pos) however often it landed (repeated landings are
+    left in when ``distinct`` is False, for consumers that do not count
+    records).  All raw columns are kept.
     """
     outcome = (page_outcomes(result_pages, search_runs, page_size)
                .where(~F.col("failed"))
                .select(*BATCH_KEYS, "last_page"))
-    return (raw_postings
+    kept = (raw_postings
             .join(outcome, BATCH_KEYS)
             .where(F.col("page") <= F.col("last_page"))
-            .drop("last_page")
-            .dropDuplicates(RECORD_KEYS))
+            .drop("last_page"))
+    return kept.dropDuplicates(RECORD_KEYS) if distinct else kept
 
 
 def page_error_report(result_pages: DataFrame, search_runs: DataFrame,

@@ -77,10 +77,9 @@ def skill_taxonomy(skill_terms: DataFrame, taxonomy: str = "default") -> DataFra
 
 def load_taxonomy(taxonomy_rows: DataFrame) -> Taxonomy:
     """Read a (small) cleaned taxonomy table into ordinal order."""
-    n = taxonomy_rows.count()
-    if n > MAX_TERMS:
-        raise ValueError(f"taxonomy has {n} terms; at most {MAX_TERMS} are supported")
-    rows = taxonomy_rows.orderBy("ordinal", "skill").collect()
+    rows = taxonomy_rows.orderBy("ordinal", "skill").limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"taxonomy has more than {MAX_TERMS} terms")
     skills = [r["skill"] for r in rows]
     if len(set(skills)) != len(skills):
         raise ValueError("taxonomy repeats a skill; clean it with skill_taxonomy first")
@@ -148,7 +147,7 @@ def normalized_tools(jobs: DataFrame, keep: list[str] | None = None) -> DataFram
     The tool is a non-NULL list element trimmed of white space, inner runs
     collapsed to one space and lower-cased; empty results are dropped.
     """
-    keep = keep or ["id"]
+    keep = ["id"] if keep is None else keep
     return (jobs.select(*keep, F.explode("technical_tools").alias("raw_tool"))
             .where(F.col("raw_tool").isNotNull())
             .withColumn("tool", normalize_name("raw_tool"))

@@ -48,7 +48,8 @@ def company_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skill_graph(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
     """Undirected skill co-occurrence edges (skill_a, skill_b, n_postings)."""
-    tagged = analytics.with_tool_skills(inputs.jobs(spark, tables_dir, jobs_path=jobs_path),
+    tagged = analytics.with_tool_skills(inputs.jobs(spark, tables_dir, jobs_path=jobs_path,
+                                                    columns=["technical_tools"]),
                                         inputs.taxonomy(spark, tables_dir), "matched_skills")
     return analytics.skill_cooccurrence(tagged)
 
@@ -71,7 +72,7 @@ def skill_graph_communities(spark: SparkSession, tables_dir: str, min_lift: floa
     community, n_skills); a community is named by its smallest skill.
     """
     shared_dir(spark)
-    jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path)
+    jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path, columns=["technical_tools"])
     taxonomy = inputs.taxonomy(spark, tables_dir)
     # Tagged once and checkpointed: the steps below read it several times.
     tagged = (analytics.with_tool_skills(jobs, taxonomy, "matched_skills")
@@ -101,5 +102,5 @@ def near_duplicate_postings(spark: SparkSession, tables_dir: str, min_similarity
     """Reposted jobs: pairs of postings whose cleaned descriptions are nearly
     the same (Jaccard similarity of 5-word shingles)."""
     from ..operators.similarity import near_duplicates
-    jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path)
+    jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path, columns=["id", "description"])
     return near_duplicates(jobs, "id", "description", min_similarity=min_similarity)

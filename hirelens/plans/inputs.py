@@ -20,20 +20,24 @@ def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw
 
 
-def kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept records: what finished batches hold, one row per record."""
+def kept(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    """Kept records: what finished batches hold, one row per record (repeated
+    landings left in when ``distinct`` is False)."""
     return paging.kept_records(landed_records(spark, tables_dir),
                                tables.result_pages(spark, tables_dir),
-                               tables.search_runs(spark, tables_dir))
+                               tables.search_runs(spark, tables_dir), distinct=distinct)
 
 
 def jobs(spark: SparkSession, tables_dir: str, as_of=AS_OF, strict: bool = False,
-         latest: bool = False, jobs_path: str | None = None) -> DataFrame:
-    """``jobs`` rows: read from a published table at ``jobs_path`` when given,
-    else built from the landed tables."""
+         latest: bool = False, jobs_path: str | None = None,
+         columns: list[str] | None = None) -> DataFrame:
+    """``jobs`` rows (all columns, or only ``columns``): read from a published
+    table at ``jobs_path`` when given, else built from the landed tables."""
     if jobs_path:
-        return spark.read.parquet(jobs_path)
-    return cleaning.build_jobs(kept(spark, tables_dir), as_of=as_of, strict=strict, latest=latest)
+        df = spark.read.parquet(jobs_path)
+        return df.select(*[c for c in df.columns if not columns or c in columns])
+    return cleaning.build_jobs(kept(spark, tables_dir, distinct=False), as_of=as_of, strict=strict,
+                               latest=latest, columns=columns)
 
 
 def taxonomy(spark: SparkSession, tables_dir: str, name: str = "default") -> skills.Taxonomy:
@@ -44,5 +48,6 @@ def taxonomy(spark: SparkSession, tables_dir: str, name: str = "default") -> ski
 def job_skills(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                jobs_path: str | None = None, taxonomy_name: str = "default") -> DataFrame:
     """``job_skills`` rows of the published jobs."""
-    return skills.explode_job_skills(jobs(spark, tables_dir, as_of, jobs_path=jobs_path),
+    cols = [*skills.JOB_SKILL_COLUMNS, "technical_tools"]
+    return skills.explode_job_skills(jobs(spark, tables_dir, as_of, jobs_path=jobs_path, columns=cols),
                                      taxonomy(spark, tables_dir, taxonomy_name))

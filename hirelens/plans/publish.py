@@ -115,13 +115,14 @@ def latest_job_snapshot(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
 
 def count_jobs(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
     """Number of unique postings."""
-    return reports.count_rows(inputs.jobs(spark, tables_dir, jobs_path=jobs_path), "n_jobs")
+    return reports.count_rows(inputs.jobs(spark, tables_dir, jobs_path=jobs_path, columns=["id"]), "n_jobs")
 
 
 def preview_jobs(spark: SparkSession, tables_dir: str, n: int = 5,
                  jobs_path: str | None = None) -> DataFrame:
     """The n jobs rows with the smallest id."""
-    return reports.preview_jobs(inputs.jobs(spark, tables_dir, jobs_path=jobs_path), n)
+    return reports.preview_jobs(inputs.jobs(spark, tables_dir, jobs_path=jobs_path,
+                                            columns=reports.PREVIEW_COLUMNS), n)
 
 
 def skill_taxonomy(spark: SparkSession, tables_dir: str, taxonomy: str = "default") -> DataFrame:
@@ -137,21 +138,24 @@ def extended_skill_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_tool_skills(spark: SparkSession, tables_dir: str,
                       jobs_path: str | None = None) -> DataFrame:
     """Each posting with the ordered default-taxonomy skills of its tools."""
-    return skills.match_tool_skills(inputs.jobs(spark, tables_dir, jobs_path=jobs_path),
+    return skills.match_tool_skills(inputs.jobs(spark, tables_dir, jobs_path=jobs_path,
+                                                columns=["id", "technical_tools"]),
                                     inputs.taxonomy(spark, tables_dir))
 
 
 def match_description_skills(spark: SparkSession, tables_dir: str,
                              jobs_path: str | None = None) -> DataFrame:
     """Each posting with the default-taxonomy skills of its cleaned description."""
-    return skills.match_text_skills(inputs.jobs(spark, tables_dir, jobs_path=jobs_path),
+    return skills.match_text_skills(inputs.jobs(spark, tables_dir, jobs_path=jobs_path,
+                                                columns=["id", "description"]),
                                     inputs.taxonomy(spark, tables_dir))
 
 
 def tag_with_extended_taxonomy(spark: SparkSession, tables_dir: str,
                                jobs_path: str | None = None) -> DataFrame:
     """One row per (posting, skill) of the ``extended`` taxonomy."""
-    return skills.explode_job_skills(inputs.jobs(spark, tables_dir, jobs_path=jobs_path),
+    return skills.explode_job_skills(inputs.jobs(spark, tables_dir, jobs_path=jobs_path,
+                                                 columns=["id", "technical_tools"]),
                                      inputs.taxonomy(spark, tables_dir, "extended"),
                                      carry=["id"])
 

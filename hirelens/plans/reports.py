@@ -19,8 +19,8 @@ from . import inputs
 from .inputs import AS_OF
 
 
-def _jobs(spark, tables_dir, jobs_path=None):
-    return inputs.jobs(spark, tables_dir, jobs_path=jobs_path)
+def _jobs(spark, tables_dir, jobs_path=None, columns=None):
+    return inputs.jobs(spark, tables_dir, jobs_path=jobs_path, columns=columns)
 
 
 # --- landed records -------------------------------------------------------
@@ -107,20 +107,20 @@ def column_quality_profile(spark: SparkSession, tables_dir: str,
 
 def posting_age_at_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How old postings are when first found, per source feed."""
-    return history.posting_age_at_discovery(_jobs(spark, tables_dir),
+    return history.posting_age_at_discovery(_jobs(spark, tables_dir, None, ["id", "source", "posted_date"]),
                                             inputs.kept(spark, tables_dir))
 
 
 def jobs_in_country(spark: SparkSession, tables_dir: str, code: str = "NL",
                     jobs_path: str | None = None) -> DataFrame:
     """Postings located in ``code``."""
-    return search.filter_country(_jobs(spark, tables_dir, jobs_path), code).select("id", "title")
+    return search.filter_country(_jobs(spark, tables_dir, jobs_path, ['id', 'title', 'workplace_countries']), code).select("id", "title")
 
 
 def jobs_with_salary(spark: SparkSession, tables_dir: str,
                      jobs_path: str | None = None) -> DataFrame:
     """Postings stating a maximum salary."""
-    return (search.filter_salary_present(_jobs(spark, tables_dir, jobs_path))
+    return (search.filter_salary_present(_jobs(spark, tables_dir, jobs_path, ['id', 'salary_min', 'salary_max', 'salary_currency']))
             .select("id", "salary_min", "salary_max", "salary_currency"))
 
 
@@ -128,96 +128,96 @@ def keyword_search_hits(spark: SparkSession, tables_dir: str,
                         keywords: Sequence[str] = search.DEFAULT_KEYWORDS,
                         jobs_path: str | None = None) -> DataFrame:
     """(keyword, id) for each keyword found in a posting title."""
-    return search.search_keywords(_jobs(spark, tables_dir, jobs_path), keywords)
+    return search.search_keywords(_jobs(spark, tables_dir, jobs_path, ['id', 'title']), keywords)
 
 
 def recent_jobs(spark: SparkSession, tables_dir: str, days: int = 121, as_of=AS_OF,
                 jobs_path: str | None = None) -> DataFrame:
     """Postings published within ``days`` before ``as_of``."""
-    return search.filter_recent(_jobs(spark, tables_dir, jobs_path), days, as_of).select("id", "posted_date")
+    return search.filter_recent(_jobs(spark, tables_dir, jobs_path, ['id', 'posted_date']), days, as_of).select("id", "posted_date")
 
 
 def jobs_by_workplace_type(spark: SparkSession, tables_dir: str,
                            types: Sequence[str] = search.DEFAULT_WORKPLACE_TYPES,
                            jobs_path: str | None = None) -> DataFrame:
     """Postings whose workplace type is listed."""
-    return search.filter_workplace_type(_jobs(spark, tables_dir, jobs_path), types).select("id", "workplace_type")
+    return search.filter_workplace_type(_jobs(spark, tables_dir, jobs_path, ['id', 'workplace_type']), types).select("id", "workplace_type")
 
 
 def jobs_by_commitment(spark: SparkSession, tables_dir: str,
                        types: Sequence[str] = search.DEFAULT_COMMITMENTS,
                        jobs_path: str | None = None) -> DataFrame:
     """Postings offering one of the listed commitment types."""
-    return search.filter_commitment(_jobs(spark, tables_dir, jobs_path), types).select("id")
+    return search.filter_commitment(_jobs(spark, tables_dir, jobs_path, ['id', 'commitment']), types).select("id")
 
 
 def saved_search_results(spark: SparkSession, tables_dir: str,
                          jobs_path: str | None = None) -> DataFrame:
     """Every logged search spec re-run against the jobs table."""
     return search.saved_search_results(tables.search_runs(spark, tables_dir),
-                                       _jobs(spark, tables_dir, jobs_path))
+                                       _jobs(spark, tables_dir, jobs_path, ['id', 'title', 'posted_date', 'workplace_type', 'commitment', 'workplace_countries']))
 
 
 def salary_range_by_country(spark: SparkSession, tables_dir: str,
                             jobs_path: str | None = None) -> DataFrame:
     """Stated salary range per country and currency."""
-    return analytics.salary_range_by_country(_jobs(spark, tables_dir, jobs_path))
+    return analytics.salary_range_by_country(_jobs(spark, tables_dir, jobs_path, ['workplace_countries', 'salary_currency', 'salary_min', 'salary_max']))
 
 
 def salary_by_seniority(spark: SparkSession, tables_dir: str,
                         jobs_path: str | None = None) -> DataFrame:
     """Stated salary range per seniority level and currency."""
-    return analytics.salary_by_seniority(_jobs(spark, tables_dir, jobs_path))
+    return analytics.salary_by_seniority(_jobs(spark, tables_dir, jobs_path, ['seniority_level', 'salary_currency', 'salary_min', 'salary_max']))
 
 
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str,
                             jobs_path: str | None = None) -> DataFrame:
     """Approximate salary percentiles per currency."""
-    return approx.approx_salary_quantiles(_jobs(spark, tables_dir, jobs_path))
+    return approx.approx_salary_quantiles(_jobs(spark, tables_dir, jobs_path, ['salary_currency', 'salary_max']))
 
 
 def approx_top_tools(spark: SparkSession, tables_dir: str, min_share: float = 0.01,
                      jobs_path: str | None = None) -> DataFrame:
     """Tools listed by at least ``min_share`` of postings."""
-    jobs = _jobs(spark, tables_dir, jobs_path)
+    jobs = _jobs(spark, tables_dir, jobs_path, ['id', 'technical_tools'])
     return approx.frequent_tools(jobs, jobs.count(), min_share)
 
 
 def tool_vocabulary(spark: SparkSession, tables_dir: str,
                     jobs_path: str | None = None) -> DataFrame:
     """Normalised tool names, their spellings and postings."""
-    return analytics.tool_vocabulary(_jobs(spark, tables_dir, jobs_path))
+    return analytics.tool_vocabulary(_jobs(spark, tables_dir, jobs_path, ['technical_tools']))
 
 
 def unmatched_tools(spark: SparkSession, tables_dir: str,
                     jobs_path: str | None = None) -> DataFrame:
     """Tools no default-taxonomy term catches."""
-    return analytics.unmatched_tools(_jobs(spark, tables_dir, jobs_path),
+    return analytics.unmatched_tools(_jobs(spark, tables_dir, jobs_path, ['technical_tools']),
                                      inputs.taxonomy(spark, tables_dir))
 
 
 def top_employers(spark: SparkSession, tables_dir: str, k: int = 20,
                   jobs_path: str | None = None) -> DataFrame:
     """Employers with the most postings, name variants merged."""
-    return analytics.top_employers(_jobs(spark, tables_dir, jobs_path), k)
+    return analytics.top_employers(_jobs(spark, tables_dir, jobs_path, ['company_name']), k)
 
 
 def remote_share_by_week(spark: SparkSession, tables_dir: str,
                          jobs_path: str | None = None) -> DataFrame:
     """Weekly share of fully remote postings."""
-    return analytics.remote_share_by_week(_jobs(spark, tables_dir, jobs_path))
+    return analytics.remote_share_by_week(_jobs(spark, tables_dir, jobs_path, ['posted_date', 'workplace_type']))
 
 
 def visa_sponsorship_by_country(spark: SparkSession, tables_dir: str,
                                 jobs_path: str | None = None) -> DataFrame:
     """Visa sponsorship rates per country."""
-    return analytics.visa_sponsorship_by_country(_jobs(spark, tables_dir, jobs_path))
+    return analytics.visa_sponsorship_by_country(_jobs(spark, tables_dir, jobs_path, ['workplace_countries', 'visa_sponsorship']))
 
 
 def title_counts(spark: SparkSession, tables_dir: str,
                  jobs_path: str | None = None) -> DataFrame:
     """Postings per core job title and seniority level."""
-    return analytics.title_counts(_jobs(spark, tables_dir, jobs_path))
+    return analytics.title_counts(_jobs(spark, tables_dir, jobs_path, ['core_job_title', 'seniority_level']))
 
 
 # --- skills ---------------------------------------------------------------
@@ -240,7 +240,7 @@ def skills_by_workplace_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skill_salary_stats(spark: SparkSession, tables_dir: str,
                        jobs_path: str | None = None) -> DataFrame:
     """Salary statistics per skill and currency."""
-    pairs = explode_job_skills(_jobs(spark, tables_dir, jobs_path), inputs.taxonomy(spark, tables_dir),
+    pairs = explode_job_skills(_jobs(spark, tables_dir, jobs_path, ['id', 'salary_max', 'salary_currency', 'technical_tools']), inputs.taxonomy(spark, tables_dir),
                                carry=["id", "salary_max", "salary_currency"])
     return analytics.skill_salary_stats(pairs)
 
@@ -248,7 +248,7 @@ def skill_salary_stats(spark: SparkSession, tables_dir: str,
 def skill_cooccurrence(spark: SparkSession, tables_dir: str,
                        jobs_path: str | None = None) -> DataFrame:
     """Postings per pair of skills asked for together."""
-    tagged = analytics.with_tool_skills(_jobs(spark, tables_dir, jobs_path),
+    tagged = analytics.with_tool_skills(_jobs(spark, tables_dir, jobs_path, ['technical_tools']),
                                         inputs.taxonomy(spark, tables_dir), "matched_skills")
     return analytics.skill_cooccurrence(tagged)
 
@@ -256,21 +256,21 @@ def skill_cooccurrence(spark: SparkSession, tables_dir: str,
 def skill_share_by_country(spark: SparkSession, tables_dir: str,
                            jobs_path: str | None = None) -> DataFrame:
     """Share of each country's postings asking for each skill."""
-    return analytics.skill_share_by_country(_jobs(spark, tables_dir, jobs_path),
+    return analytics.skill_share_by_country(_jobs(spark, tables_dir, jobs_path, ['workplace_countries', 'technical_tools']),
                                             inputs.taxonomy(spark, tables_dir))
 
 
 def company_skill_profile(spark: SparkSession, tables_dir: str,
                           jobs_path: str | None = None) -> DataFrame:
     """Skills each employer asks for."""
-    return analytics.company_skill_profile(_jobs(spark, tables_dir, jobs_path),
+    return analytics.company_skill_profile(_jobs(spark, tables_dir, jobs_path, ['company_name', 'technical_tools']),
                                            inputs.taxonomy(spark, tables_dir))
 
 
 def description_only_skills(spark: SparkSession, tables_dir: str,
                             jobs_path: str | None = None) -> DataFrame:
     """Skills descriptions mention that tools lists miss."""
-    return analytics.description_only_skills(_jobs(spark, tables_dir, jobs_path),
+    return analytics.description_only_skills(_jobs(spark, tables_dir, jobs_path, ['technical_tools', 'description']),
                                              inputs.taxonomy(spark, tables_dir))
 
 
