@@ -46,8 +46,11 @@ def taxonomy(spark: SparkSession, tables_dir: str, name: str = "default") -> ski
 
 
 def job_skills(spark: SparkSession, tables_dir: str, as_of=AS_OF,
-               jobs_path: str | None = None, taxonomy_name: str = "default") -> DataFrame:
-    """``job_skills`` rows of the published jobs."""
-    cols = [*skills.JOB_SKILL_COLUMNS, "technical_tools"]
+               jobs_path: str | None = None, taxonomy_name: str = "default",
+               carry: list[str] | None = None) -> DataFrame:
+    """``job_skills`` rows of the published jobs; ``carry`` limits the posting
+    columns repeated on each row (all six by default)."""
+    carry = skills.JOB_SKILL_COLUMNS if carry is None else carry
+    cols = [*carry, "technical_tools"]
     return skills.explode_job_skills(jobs(spark, tables_dir, as_of, jobs_path=jobs_path, columns=cols),
-                                     taxonomy(spark, tables_dir, taxonomy_name))
+                                     taxonomy(spark, tables_dir, taxonomy_name), carry=carry)

@@ -167,11 +167,11 @@ def job_skills_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_by_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings per default-taxonomy skill."""
-    return reports.count_by_skill(inputs.job_skills(spark, tables_dir))
+    return reports.count_by_skill(inputs.job_skills(spark, tables_dir, carry=["id"]))
 
 
 def top_skills(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k skills most postings ask for, ties broken by skill."""
-    return reports.top_skills(inputs.job_skills(spark, tables_dir), k)
+    return reports.top_skills(inputs.job_skills(spark, tables_dir, carry=["id"]), k)
 
 

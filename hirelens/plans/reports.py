@@ -224,17 +224,18 @@ def title_counts(spark: SparkSession, tables_dir: str,
 
 def skill_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings and pairs per skill category."""
-    return analytics.skill_category_counts(inputs.job_skills(spark, tables_dir))
+    return analytics.skill_category_counts(inputs.job_skills(spark, tables_dir, carry=["id"]))
 
 
 def skill_demand_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings per skill and publish month."""
-    return analytics.skill_demand_by_month(inputs.job_skills(spark, tables_dir))
+    return analytics.skill_demand_by_month(inputs.job_skills(spark, tables_dir, carry=["id", "posted_date"]))
 
 
 def skills_by_workplace_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skill demand per workplace type."""
-    return analytics.skills_by_workplace_type(inputs.job_skills(spark, tables_dir))
+    return analytics.skills_by_workplace_type(inputs.job_skills(spark, tables_dir,
+                                                                carry=["id", "workplace_type"]))
 
 
 def skill_salary_stats(spark: SparkSession, tables_dir: str,
@@ -276,4 +277,4 @@ def description_only_skills(spark: SparkSession, tables_dir: str,
 
 def rising_skills(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Skills whose demand grew most in the last four weeks."""
-    return analytics.rising_skills(inputs.job_skills(spark, tables_dir), as_of)
+    return analytics.rising_skills(inputs.job_skills(spark, tables_dir, carry=["id", "posted_date"]), as_of)
