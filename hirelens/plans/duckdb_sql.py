@@ -299,6 +299,141 @@ FROM (SELECT DISTINCT fetched_at, query FROM search_runs) r
 LEFT JOIN stops s USING (fetched_at, query)
 LEFT JOIN checked c USING (fetched_at, query)"""
 
+def _bad_number(expr: str) -> str:
+    t = f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
+    return (f"({expr} IS NOT NULL AND NOT regexp_full_match({t}, "
+            f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))")
+
+
+def _bad_date(expr: str) -> str:
+    return f"({expr} IS NOT NULL AND {_date(expr)} IS NULL)"
+
+
+FLATTEN_POSTINGS = "WITH " + KEPT_RECORDS_CTE + """
+SELECT batch_name, page, pos, id,
+       job_information.title AS title, job_information.job_title_raw AS title_raw,
+       job_information.description AS description_html,
+       v5_processed_job_data.core_job_title AS core_job_title,
+       v5_processed_job_data.technical_tools AS technical_tools,
+       v5_processed_job_data.seniority_level AS seniority_level,
+       v5_processed_job_data.role_type AS role_type,
+       v5_processed_job_data.job_category AS job_category,
+       v5_processed_job_data.commitment AS commitment,
+       v5_processed_job_data.workplace_type AS workplace_type,
+       v5_processed_job_data.workplace_countries AS workplace_countries,
+       v5_processed_job_data.workplace_cities AS workplace_cities,
+       v5_processed_job_data.formatted_workplace_location AS location,
+       v5_processed_job_data.yearly_min_compensation AS salary_min,
+       v5_processed_job_data.yearly_max_compensation AS salary_max,
+       v5_processed_job_data.listed_compensation_currency AS salary_currency,
+       v5_processed_job_data.estimated_publish_date AS posted_date_raw,
+       v5_processed_job_data.visa_sponsorship AS visa_sponsorship,
+       enriched_company_data.name AS company_name,
+       enriched_company_data.hq_country AS company_hq_country,
+       enriched_company_data.industries AS company_industries,
+       enriched_company_data.nb_employees AS company_size,
+       apply_url, source
+FROM kept"""
+
+VALIDATE_RAW_POSTINGS = f"""
+WITH r AS (SELECT DISTINCT ON (batch_name, page, pos) * FROM raw_postings ORDER BY batch_name, page, pos),
+p AS (
+    SELECT batch_name, page, pos, id, 'null_id' AS problem, CAST(NULL AS VARCHAR) AS raw_value FROM r WHERE id IS NULL
+    UNION ALL
+    SELECT batch_name, page, pos, id, 'missing_title', NULL FROM r
+    WHERE job_information.title IS NULL
+       OR regexp_replace(job_information.title, '^{WS}+|{WS}+$', '', 'g') = ''
+    UNION ALL
+    SELECT batch_name, page, pos, id, 'bad_posted_date', v5_processed_job_data.estimated_publish_date FROM r
+    WHERE {_bad_date('v5_processed_job_data.estimated_publish_date')}
+    UNION ALL
+    SELECT batch_name, page, pos, id, 'bad_salary_min', v5_processed_job_data.yearly_min_compensation FROM r
+    WHERE {_bad_number('v5_processed_job_data.yearly_min_compensation')}
+    UNION ALL
+    SELECT batch_name, page, pos, id, 'bad_salary_max', v5_processed_job_data.yearly_max_compensation FROM r
+    WHERE {_bad_number('v5_processed_job_data.yearly_max_compensation')}
+    UNION ALL
+    SELECT batch_name, page, pos, id, 'salary_min_above_max', v5_processed_job_data.yearly_min_compensation FROM r
+    WHERE {_salary('v5_processed_job_data.yearly_min_compensation')} > {_salary('v5_processed_job_data.yearly_max_compensation')}
+)
+SELECT * FROM p"""
+
+SOURCE_QUALITY_REPORT = "WITH " + KEPT_RECORDS_CTE + f"""
+SELECT source, count(*) AS n_records,
+       count(*) FILTER (WHERE len(v5_processed_job_data.technical_tools) > 0) AS with_tools,
+       count(*) FILTER (WHERE {_salary('v5_processed_job_data.yearly_max_compensation')} <> 0) AS with_salary,
+       count(*) FILTER (WHERE {_bad_date('v5_processed_job_data.estimated_publish_date')}) AS bad_date,
+       count(*) FILTER (WHERE {_bad_number('v5_processed_job_data.yearly_min_compensation')}
+                           OR {_bad_number('v5_processed_job_data.yearly_max_compensation')}) AS bad_salary,
+       count(*) FILTER (WHERE enriched_company_data IS NULL) AS null_company
+FROM kept GROUP BY source"""
+
+LATEST_JOB_SNAPSHOT = PUBLISH_JOBS.replace(
+    "ORDER BY k.fetched_at, k.query, k.page, k.pos", "ORDER BY k.fetched_at DESC, k.query DESC, k.page DESC, k.pos DESC")
+
+SKILL_CATEGORY_COUNTS = "WITH " + JOB_SKILLS_CTE + """
+SELECT skill_category, count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS n_postings,
+       count(*) AS n_pairs
+FROM job_skills GROUP BY skill_category"""
+
+SALARY_RANGE_BY_COUNTRY = "WITH " + JOBS_CTE + """,
+c AS (SELECT DISTINCT j.id, j.salary_currency, j.salary_min, j.salary_max, u.country
+      FROM jobs j, unnest(j.workplace_countries) AS u(country)
+      WHERE j.salary_max > 0 AND u.country IS NOT NULL)
+SELECT country, salary_currency, count(*) AS n, avg(salary_min) AS mean_salary_min,
+       avg(salary_max) AS mean_salary_max,
+       count(*) FILTER (WHERE salary_min > salary_max) AS n_min_above_max
+FROM c GROUP BY country, salary_currency"""
+
+VISA_SPONSORSHIP_BY_COUNTRY = "WITH " + JOBS_CTE + """,
+c AS (SELECT DISTINCT j.id, j.visa_sponsorship, u.country
+      FROM jobs j, unnest(j.workplace_countries) AS u(country) WHERE u.country IS NOT NULL)
+SELECT country, count(*) AS n_postings, count(visa_sponsorship) AS n_known,
+       count(*) FILTER (WHERE visa_sponsorship) AS n_sponsored,
+       CASE WHEN count(visa_sponsorship) > 0
+            THEN (count(*) FILTER (WHERE visa_sponsorship)) / count(visa_sponsorship) END AS share
+FROM c GROUP BY country"""
+
+REMOTE_SHARE_BY_WEEK = "WITH " + JOBS_CTE + """
+SELECT CAST(date_trunc('week', posted_date) AS DATE) AS week, count(*) AS n_postings,
+       count(*) FILTER (WHERE lower(workplace_type) = 'remote') AS n_remote,
+       (count(*) FILTER (WHERE lower(workplace_type) = 'remote')) / count(*) AS share
+FROM jobs WHERE posted_date IS NOT NULL GROUP BY week"""
+
+SKILL_COOCCURRENCE = "WITH " + JOB_SKILLS_CTE + """
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS n_postings
+FROM job_skills a JOIN job_skills b ON a.id IS NOT DISTINCT FROM b.id AND a.skill < b.skill
+GROUP BY a.skill, b.skill"""
+
+RISING_SKILLS = "WITH " + JOB_SKILLS_CTE + """
+SELECT skill,
+       count(*) FILTER (WHERE posted_date BETWEEN DATE '2026-07-01' - INTERVAL 27 DAY AND DATE '2026-07-01') AS recent,
+       count(*) FILTER (WHERE posted_date BETWEEN DATE '2026-07-01' - INTERVAL 55 DAY
+                                              AND DATE '2026-07-01' - INTERVAL 28 DAY) AS previous,
+       CASE WHEN previous > 0 THEN (recent - previous) / previous END AS growth
+FROM job_skills GROUP BY skill HAVING recent + previous > 0"""
+
+SKILL_SALARY_STATS = "WITH " + JOB_SKILLS_CTE + """
+SELECT s.skill, j.salary_currency, count(*) AS n, avg(j.salary_max) AS mean_salary_max,
+       median(j.salary_max) AS median_salary_max, min(j.salary_max) AS min_salary_max,
+       max(j.salary_max) AS max_salary_max
+FROM job_skills s JOIN jobs j ON s.id IS NOT DISTINCT FROM j.id
+WHERE j.salary_max > 0 GROUP BY s.skill, j.salary_currency"""
+
+CONFLICTING_DUPLICATES = "WITH " + KEPT_RECORDS_CTE + """
+SELECT id, count(*) AS n_records,
+       count(DISTINCT job_information.title) + max(CASE WHEN job_information.title IS NULL THEN 1 ELSE 0 END) AS n_titles,
+       count(DISTINCT job_information.description)
+           + max(CASE WHEN job_information.description IS NULL THEN 1 ELSE 0 END) AS n_descriptions,
+       count(DISTINCT v5_processed_job_data.yearly_max_compensation)
+           + max(CASE WHEN v5_processed_job_data.yearly_max_compensation IS NULL THEN 1 ELSE 0 END) AS n_salary_max
+FROM kept WHERE id IS NOT NULL GROUP BY id
+HAVING n_titles > 1 OR n_descriptions > 1 OR n_salary_max > 1"""
+
+TAG_WITH_EXTENDED_TAXONOMY = "WITH " + JOB_SKILLS_CTE.replace("taxonomy = 'default'", "taxonomy = 'extended'") + """
+SELECT id, skill, skill_category FROM job_skills"""
+
+
 # Query name -> SQL, for the queries with a DuckDB statement.
 BY_QUERY = {
     "assemble_result_pages": ASSEMBLE_RESULT_PAGES,
@@ -332,4 +467,17 @@ BY_QUERY = {
     "match_tool_skills": MATCH_TOOL_SKILLS,
     "skill_taxonomy": SKILL_TAXONOMY,
     "page_error_report": PAGE_ERROR_REPORT,
+    "flatten_postings": FLATTEN_POSTINGS,
+    "validate_raw_postings": VALIDATE_RAW_POSTINGS,
+    "source_quality_report": SOURCE_QUALITY_REPORT,
+    "latest_job_snapshot": LATEST_JOB_SNAPSHOT,
+    "skill_category_counts": SKILL_CATEGORY_COUNTS,
+    "salary_range_by_country": SALARY_RANGE_BY_COUNTRY,
+    "visa_sponsorship_by_country": VISA_SPONSORSHIP_BY_COUNTRY,
+    "remote_share_by_week": REMOTE_SHARE_BY_WEEK,
+    "skill_cooccurrence": SKILL_COOCCURRENCE,
+    "rising_skills": RISING_SKILLS,
+    "skill_salary_stats": SKILL_SALARY_STATS,
+    "conflicting_duplicates": CONFLICTING_DUPLICATES,
+    "tag_with_extended_taxonomy": TAG_WITH_EXTENDED_TAXONOMY,
 }
