@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import cut_lineage
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)  # make sure a checkpoint folder is registered
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def connected_components(pairs: DataFrame, max_iterations: int = 100) -> DataFrame:

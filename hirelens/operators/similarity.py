@@ -25,7 +25,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import cut_lineage
 
 PRIME = 2147483647  # 2^31 - 1, modulus of the universal hash family
 
@@ -97,8 +97,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "id", text_col: str = "text",
             .withColumn("fp", F.xxhash64("h")))
     # The shingle sets feed three branches below; checkpointing them once to
     # the shared checkpoint folder computes them once and cuts the lineage.
-    shared_dir(spark)
-    sets = sets.checkpoint(eager=True)
+    sets = cut_lineage(sets)
     # One row per distinct shingle set; members keep the mapping back to ids.
     members = sets.select("fp", "h", "id")
     distinct_sets = (sets.groupBy("fp", "h").agg(F.lit(1).alias("_"))

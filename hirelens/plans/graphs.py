@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name
 from ..operators import analytics, graph
-from ..session import shared_dir
+from ..session import cut_lineage, shared_dir
 from . import inputs
 
 
@@ -75,8 +75,8 @@ def skill_graph_communities(spark: SparkSession, tables_dir: str, min_lift: floa
     jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path, columns=["technical_tools"])
     taxonomy = inputs.taxonomy(spark, tables_dir)
     # Tagged once and checkpointed: the steps below read it several times.
-    tagged = (analytics.with_tool_skills(jobs, taxonomy, "matched_skills")
-              .select("matched_skills").checkpoint(eager=True))
+    tagged = cut_lineage(analytics.with_tool_skills(jobs, taxonomy, "matched_skills")
+                         .select("matched_skills"))
     n_total = tagged.count()
     counts = (tagged.select(F.explode("matched_skills").alias("skill"))
               .groupBy("skill").agg(F.count(F.lit(1)).alias("n")))

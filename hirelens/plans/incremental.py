@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning, skills
-from ..session import new_output_dir
+from ..session import cut_lineage, new_output_dir
 from ..sources import tables
 from . import inputs
 from .inputs import AS_OF
@@ -177,3 +177,61 @@ def merge_history_runs(spark: SparkSession, tables_dir: str, history_dir: str,
         raise FileNotFoundError(f"no run applied under {history_dir}")
     return (spark.read.parquet(f"{history_dir}/versions/{done[-1][1]}/history")
             .select("id", "version", "valid_from", "valid_to", "title", "salary_max_raw"))
+
+
+# --- bucketed state: rewrite only what a batch touches ----------------------
+
+def id_bucket(n_buckets: int):
+    """Hash bucket of the posting id (the NULL id has a bucket too)."""
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(n_buckets)).cast("int")
+
+
+def upsert_bucketed(spark: SparkSession, state_path: str, incoming: DataFrame,
+                    taxonomy: skills.Taxonomy, n_buckets: int = 64) -> list[int]:
+    """Merge keyed survivors into a bucket-partitioned state.
+
+    ``state_path`` holds ``jobs/bucket=<b>``, ``job_skills/bucket=<b>`` and
+    ``skill_counts/bucket=<b>``.  Only the buckets of the incoming ids are
+    read, merged and rewritten (dynamic partition overwrite), so the cost of a
+    batch follows its own size, not the table's.  Merging is a minimum per id,
+    so replaying a batch after a partial write repairs the state.  Returns
+    the touched buckets.
+    """
+    # Persisted: used to find the touched buckets and again for the merge.
+    incoming = incoming.withColumn("bucket", id_bucket(n_buckets)).persist()
+    try:
+        return _upsert_buckets(spark, state_path, incoming, taxonomy, n_buckets)
+    finally:
+        incoming.unpersist()
+
+
+def _upsert_buckets(spark, state_path, incoming, taxonomy, n_buckets):
+    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+    if not touched:
+        return []
+    try:
+        stored = (spark.read.parquet(f"{state_path}/jobs")
+                  .where(F.col("bucket").isin(touched)).drop("bucket"))
+    except AnalysisException:
+        stored = None
+    # Checkpointed because the write below replaces the buckets it was read from.
+    merged = cut_lineage(merge_state(stored, incoming.drop("bucket"))
+                         .withColumn("bucket", id_bucket(n_buckets)))
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+    merged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(f"{state_path}/jobs")
+    pairs = skills.explode_job_skills(merged, taxonomy, carry=[*skills.JOB_SKILL_COLUMNS, "bucket"])
+    pairs.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(f"{state_path}/job_skills")
+    (spark.read.parquet(f"{state_path}/job_skills").where(F.col("bucket").isin(touched))
+     .groupBy("bucket", "skill").agg(F.count(F.lit(1)).alias("count"))
+     .write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(f"{state_path}/skill_counts"))
+    return touched
+
+
+def bucketed_jobs(spark: SparkSession, state_path: str) -> DataFrame:
+    return spark.read.parquet(f"{state_path}/jobs").select(*cleaning.JOBS_COLUMNS)
+
+
+def bucketed_skill_counts(spark: SparkSession, state_path: str) -> DataFrame:
+    """Skill counts summed over the per-bucket counts (buckets x skills rows)."""
+    return (spark.read.parquet(f"{state_path}/skill_counts")
+            .groupBy("skill").agg(F.sum("count").cast("bigint").alias("count")))

@@ -50,3 +50,19 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the
+    checkpointed DataFrame.
+
+    The data is persisted for the duration of the checkpoint so it is
+    computed once: a bare eager checkpoint computes its input once to count
+    it and again to write it.
+    """
+    shared_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -16,10 +16,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.parsing import run_timestamp
-from ..operators import paging, reports, skills, validation
-from ..plans.incremental import keyed_survivors, merge_state
+from ..operators import paging, skills, validation
+from ..plans.incremental import bucketed_jobs, bucketed_skill_counts, keyed_survivors, upsert_bucketed
+from ..session import shared_dir
 from ..sources import schema, tables
-from ..operators.cleaning import JOBS_COLUMNS
 
 RECORD_KEYS = ["batch_name", "page", "pos"]
 DEFAULT_LATENESS = "11 days"
@@ -74,15 +74,19 @@ class JobsUpserter:
     """``foreachBatch`` sink that keeps ``jobs``, ``job_skills``, skill counts
     and a quarantine table current under ``out_dir``.
 
-    Every micro-batch writes ``versions/<batch id>/`` and then a commit row;
-    a replayed batch id rewrites the same version from the previous commit,
-    so replays are harmless.  Records whose (run, query) has no verdict in the
-    page log yet are held in the version's ``held`` table and retried with
-    every later batch.
+    The jobs state is bucketed by id hash (``state/``): a micro-batch reads
+    and rewrites only the buckets of the ids it carries, so its cost follows
+    the batch, not the table.  Records whose (run, query) has no verdict in
+    the page log yet are held (``held/<batch id>``) and retried with every
+    later batch.  A commit row is written last; a replayed batch id merges
+    again, which the per-id minimum makes harmless, and rewrites its own
+    held and quarantine partitions.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, as_of: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, as_of: str,
+                 n_buckets: int = 64):
         self.spark, self.tables_dir, self.out_dir, self.as_of = spark, tables_dir, out_dir, as_of
+        self.n_buckets = n_buckets
         self.taxonomy = skills.load_taxonomy(
             skills.skill_taxonomy(tables.skill_terms(spark, tables_dir), "default"))
 
@@ -92,29 +96,25 @@ class JobsUpserter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, out = self.spark, self.out_dir
+        shared_dir(spark)
         prev = self._previous(batch_id)
-        prev_dir = f"{out}/versions/{prev}" if prev is not None else None
-        vdir = f"{out}/versions/{batch_id}"
         raw_cols = [f.name for f in schema.RAW_POSTINGS.fields]
         records = batch.select(*raw_cols)
-        held = _latest(spark, f"{prev_dir}/held") if prev_dir else None
+        held = _latest(spark, f"{out}/held/{prev}") if prev is not None else None
         if held is not None:
             records = records.unionByName(held.select(*raw_cols))
-        records = records.dropDuplicates(RECORD_KEYS)
-        decisions = page_decisions(spark, self.tables_dir)
-        decided = decisions.select("fetched_at", "query")
-        undecided = records.join(decided, ["fetched_at", "query"], "left_anti")
-        kept = kept_in(records, decisions)
-
-        stored = _latest(spark, f"{prev_dir}/jobs") if prev_dir else None
-        merged = merge_state(stored, keyed_survivors(kept, self.as_of))
-        merged.write.mode("overwrite").parquet(f"{vdir}/jobs")
-        undecided.write.mode("overwrite").parquet(f"{vdir}/held")
-        state = spark.read.parquet(f"{vdir}/jobs")
-        pairs = skills.explode_job_skills(state, self.taxonomy)
-        pairs.write.mode("overwrite").parquet(f"{vdir}/job_skills")
-        reports.count_by_skill(spark.read.parquet(f"{vdir}/job_skills")) \
-            .write.mode("overwrite").parquet(f"{vdir}/skill_counts")
+        # Persisted for this batch: it feeds both the held table and the upsert.
+        records = records.dropDuplicates(RECORD_KEYS).persist()
+        try:
+            decisions = page_decisions(spark, self.tables_dir)
+            decided = decisions.select("fetched_at", "query")
+            records.join(decided, ["fetched_at", "query"], "left_anti") \
+                .write.mode("overwrite").parquet(f"{out}/held/{batch_id}")
+            kept = kept_in(records, decisions)
+            upsert_bucketed(spark, f"{out}/state", keyed_survivors(kept, self.as_of), self.taxonomy,
+                            self.n_buckets)
+        finally:
+            records.unpersist()
         problems = validation.validate_records(batch.select(*raw_cols))
         seen = _latest(spark, f"{out}/quarantine")
         if seen is not None:
@@ -129,10 +129,13 @@ class JobsUpserter:
 
 def start_jobs_stream(spark: SparkSession, landing_dir: str, tables_dir: str, out_dir: str,
                       checkpoint_dir: str, as_of: str = "2026-07-01",
-                      files_per_trigger: int | None = None, available_now: bool = True):
+                      files_per_trigger: int | None = None, available_now: bool = True,
+                      n_buckets: int = 64):
     """Start the streaming upsert of ``jobs`` (plus job_skills, skill counts
-    and quarantine) from a landing folder; returns the StreamingQuery."""
-    sink = JobsUpserter(spark, tables_dir, out_dir, as_of)
+    and quarantine) from a landing folder; returns the StreamingQuery.
+    ``n_buckets`` sets how finely the jobs state is split by id hash; size it
+    so one bucket is a comfortable file (for example a few hundred MB)."""
+    sink = JobsUpserter(spark, tables_dir, out_dir, as_of, n_buckets)
     writer = (landed_stream(spark, landing_dir, files_per_trigger)
               .writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
@@ -140,19 +143,18 @@ def start_jobs_stream(spark: SparkSession, landing_dir: str, tables_dir: str, ou
     return writer.start()
 
 
-def current_version(spark: SparkSession, out_dir: str) -> str:
-    versions = _versions(spark, out_dir)
-    if not versions:
-        raise FileNotFoundError(f"no committed micro-batch under {out_dir}")
-    return f"{out_dir}/versions/{versions[-1]}"
-
-
 def current_jobs(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{current_version(spark, out_dir)}/jobs").select(*JOBS_COLUMNS)
+    """The streamed jobs table as of the last committed micro-batch."""
+    if not _versions(spark, out_dir):
+        raise FileNotFoundError(f"no committed micro-batch under {out_dir}")
+    return bucketed_jobs(spark, f"{out_dir}/state")
 
 
 def current_skill_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{current_version(spark, out_dir)}/skill_counts")
+    """Postings per skill of the streamed jobs table."""
+    if not _versions(spark, out_dir):
+        raise FileNotFoundError(f"no committed micro-batch under {out_dir}")
+    return bucketed_skill_counts(spark, f"{out_dir}/state")
 
 
 def current_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
