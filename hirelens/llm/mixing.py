@@ -145,6 +145,36 @@ def mixed(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",),
                     F.coalesce("parts", F.array().cast("array<struct<first:bigint,words:bigint,times:int>>")).alias("parts")))
 
 
+def texts(mix: DataFrame) -> DataFrame:
+    """The mix as rows: for each time a document is taken, a row with the words
+    taken at least that often, as they stand in ``text``.  Documents that the mix
+    takes nothing of have no row."""
+    names = [c for c in mix.columns if c not in ("size", "source_size", "target", "parts")]
+    kinds = {f.name: f.dataType.simpleString() for f in mix.schema}
+
+    def cut(batches):
+        for batch in slices(batches, "text"):
+            w = words(batch.column("text"))
+            data = w.data.tobytes()
+            rows, out = [], []
+            for i, parts in enumerate(batch.column("parts").to_pylist()):
+                for turn in range(1, max((p["times"] for p in parts), default=0) + 1):
+                    spans: list[list[int]] = []
+                    for p in parts:
+                        if p["times"] >= turn:
+                            if spans and spans[-1][1] == p["first"]:
+                                spans[-1][1] += p["words"]
+                            else:
+                                spans.append([p["first"], p["first"] + p["words"]])
+                    at = w.first[i]
+                    rows.append(i)
+                    out.append(b"\n".join(data[w.start[at + a]: w.end[at + b - 1]] for a, b in spans).decode())
+            taken = batch.take(pa.array(rows, pa.int64()))
+            yield pa.record_batch([pa.array(out, pa.string()) if c == "text" else taken.column(c) for c in names], names=names)
+
+    return mix.select(*names, "parts").mapInArrow(cut, ", ".join(f"`{c}` {kinds[c]}" for c in names))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all documents takes of each: doc_id, size,
     source_size, target, taken."""
