@@ -3,8 +3,8 @@
 A text is cut by the tokenizer's split pattern.  A piece that is itself a
 token is resolved by a minimal perfect hash over the vocabulary; any other
 piece is merged from its bytes, lowest rank first and leftmost among equals,
-with a heap of candidate merges over a linked list.  Both tiers use the same
-table, which holds one slot for each token and is sent to the executors once.
+with a heap of candidate merges over a linked list of its parts.  The tables are
+bounded by the vocabulary and sent to the executors once.
 """
 
 from __future__ import annotations
@@ -32,14 +32,14 @@ _REMEMBERED = 400_000
 class PerfectHash:
     """Minimal perfect hash of byte strings: n keys, n slots, no collision.
 
-    Keys fall into buckets of about four; each bucket, largest first, gets the
+    Keys fall into buckets of about three; each bucket, largest first, gets the
     first displacement that puts its keys into free slots.  Buckets of one key
     name their slot directly, as a negative number.
     """
 
     def __init__(self, keys: list[bytes]):
         n = len(keys)
-        buckets: list[list[int]] = [[] for _ in range(n // 4 + 1)]
+        buckets: list[list[int]] = [[] for _ in range(n // 3 + 1)]
         codes = [xxh3_64_intdigest(k) for k in keys]
         for i, code in enumerate(codes):
             buckets[code % len(buckets)].append(i)
@@ -81,6 +81,10 @@ class ByteBPE:
         self.ids = list(tokens.values())
         self.hash = PerfectHash(self.known)
         self.bytes_of = {i: t for t, i in tokens.items()}
+        self.single = [self.known.index(bytes([b])) for b in range(256)]
+        #: The token that two neighbouring tokens make, by both their ids.
+        self.merged = {tokens[t[:k]] << 32 | tokens[t[k:]]: i for t, i in tokens.items()
+                       for k in range(1, len(t)) if t[:k] in tokens and t[k:] in tokens}
 
     @classmethod
     def from_file(cls, path: str) -> ByteBPE:
@@ -95,24 +99,25 @@ class ByteBPE:
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of a piece that is no token itself."""
-        n, rank = len(piece), self.rank
+        n, merged = len(piece), self.merged.get
+        token = [self.ids[self.single[b]] for b in piece]
         after = list(range(1, n + 1))
         before = list(range(-1, n))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i: i + 2])) >= 0]
+        heap = [(r, i, i + 2) for i in range(n - 1) if (r := merged(token[i] << 32 | token[i + 1])) is not None]
         heapify(heap)
         while heap:
-            _, a, c = heappop(heap)
+            r, a, c = heappop(heap)
             b = after[a]
             if b < 0 or b >= n or after[b] != c:
                 continue  # one of the two parts has been merged meanwhile
-            after[a], after[b], before[c] = c, -1, a
-            if c < n and (r := rank(piece[a: after[c]])) >= 0:
+            token[a], after[a], after[b], before[c] = r, c, -1, a
+            if c < n and (r := merged(token[a] << 32 | token[c])) is not None:
                 heappush(heap, (r, a, after[c]))
-            if a and (r := rank(piece[before[a]: c])) >= 0:
+            if a and (r := merged(token[before[a]] << 32 | token[a])) is not None:
                 heappush(heap, (r, before[a], c))
         ids, a = [], 0
         while a < n:
-            ids.append(rank(piece[a: after[a]]))
+            ids.append(token[a])
             a = after[a]
         return ids
 
