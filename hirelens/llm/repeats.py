@@ -132,10 +132,12 @@ def _locate(phrase: int, window: int):
         head = np.flatnonzero(new)[np.cumsum(new) - 1]
         later = (doc != doc[head]) | (spot != spot[head])
         run_doc, run_spot, run_n = _spans(doc[later], spot[later])
+        key, doc, spot = key[new], doc[new], spot[new]
+        order = np.lexsort((spot, doc))  # neighbours compress well
         return pa.table({
-            "key": np.concatenate([key[new], run_doc ^ run_spot]),
-            "doc": np.concatenate([doc[new], run_doc]), "spot": np.concatenate([spot[new], run_spot]),
-            "n": np.concatenate([np.zeros(new.sum(), np.int32), run_n])})
+            "key": np.concatenate([key[order], run_doc ^ run_spot]),
+            "doc": np.concatenate([doc[order], run_doc]), "spot": np.concatenate([spot[order], run_spot]),
+            "n": np.concatenate([np.zeros(len(order), np.int32), run_n])})
     return locate
 
 
@@ -169,36 +171,43 @@ def _later(batches):
 
 
 def _cut(window: int):
-    def cut(batches):
-        for batch in slices(batches, "text"):
-            w = words(batch.column("text"))
-            gone = np.zeros(len(w.code) + 1, np.int64)
-            spots = batch.column("spots")
-            owner = np.repeat(np.arange(batch.num_rows), spots.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            flat = spots.flatten()
-            spot, n = flat.field("spot").to_numpy(), flat.field("n").to_numpy()
-            own = (spot & ((1 << _TAG_BITS) - 1)) == batch.column("tag").to_numpy()[owner]
-            start = w.first[owner] + (spot >> _TAG_BITS)
-            np.add.at(gone, start[own], 1)
-            np.add.at(gone, (start + n + window - 1)[own], -1)
-            keep = np.cumsum(gone)[:-1] == 0
-            texts = []
-            for i in range(batch.num_rows):
-                a, b = w.first[i], w.first[i + 1]
-                if a == b:
-                    texts.append("")
-                    continue
-                own_words = w.data[w.start[a]: w.end[b - 1]].tobytes().split()
-                if not keep[a:b].all():
-                    own_words = [own_words[j] for j in np.flatnonzero(keep[a:b]).tolist()]
-                texts.append(b" ".join(own_words).decode())
-            total = np.diff(w.first)
-            removed = np.diff(np.append(0, np.cumsum(~keep))[w.first])
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()),
-                                   "n_words": total, "n_removed": removed})
+    def cut(docs: pa.Table, spots: pa.Table) -> pa.Table:
+        docs = docs.combine_chunks()
+        parts = [_cut_batch(batch, spots, window) for batch in slices(iter(docs.to_batches()), "text")]
+        return pa.Table.from_batches(parts, _CUT) if parts else _CUT.empty_table()
     return cut
 
 
+_CUT = pa.schema({"doc": pa.int64(), "text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
+
+
+def _cut_batch(batch: pa.RecordBatch, spots: pa.Table, window: int) -> pa.RecordBatch:
+    """Drop the words under the removed windows of each text."""
+    w = words(batch.column("text"))
+    doc, tag = batch.column("doc").to_numpy(), batch.column("tag").to_numpy()
+    gone = np.zeros(len(w.code) + 1, np.int64)
+    if spots.num_rows:
+        s_doc, spot, n = (spots.column(c).to_numpy() for c in ("doc", "spot", "n"))
+        order = np.argsort(s_doc, kind="stable")
+        low, high = (np.searchsorted(s_doc, doc, side, sorter=order) for side in ("left", "right"))
+        owner = np.repeat(np.arange(len(doc)), high - low)
+        row = order[np.arange(len(owner)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)]
+        own = (spot[row] & ((1 << _TAG_BITS) - 1)) == tag[owner]
+        owner, row = owner[own], row[own]
+        start = w.first[owner] + (spot[row] >> _TAG_BITS)
+        np.add.at(gone, start, 1)
+        np.add.at(gone, start + n[row] + window - 1, -1)
+    keep = np.cumsum(gone)[:-1] == 0
+    texts = []
+    for a, b in zip(w.first[:-1].tolist(), w.first[1:].tolist(), strict=True):
+        own_words = w.data[w.start[a]: w.end[b - 1]].tobytes().split() if b > a else []
+        if not keep[a:b].all():
+            own_words = [own_words[j] for j in np.flatnonzero(keep[a:b]).tolist()]
+        texts.append(b" ".join(own_words).decode())
+    return pa.record_batch([batch.column("doc"), pa.array(texts, pa.string()), pa.array(np.diff(w.first)),
+                            pa.array(np.diff(np.append(0, np.cumsum(~keep))[w.first]))], schema=_CUT)
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 20, phrase: int = 5,
                              shard_bytes: int = 16 << 20) -> DataFrame:
     """Documents without the passages that occur earlier in the corpus.
@@ -211,23 +220,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, phrase: int = 5,
     documents in a fixed order; rows without an id come last.
     """
     docs = docs.select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"),
-        F.expr(f"xxhash64(text) & {(1 << _TAG_BITS) - 1}").alias("tag"))
+        F.coalesce("doc_id", F.lit(_LAST)).alias("doc"),
+        F.expr(f"xxhash64(text) & {(1 << _TAG_BITS) - 1}").alias("tag"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(size // shard_bytes + 1)))
+    shard = F.pmod(F.xxhash64("doc"), F.lit(size // shard_bytes + 1)).alias("shard")
+    docs = docs.select(shard, "*")
     phrases = (docs.select("text", "shard")
                .mapInArrow(_count_phrases(phrase, window), "key long, shard long, n int")
                .repartition("key").sortWithinPartitions("key")
                .mapInArrow(_recurring, "shard long, key long"))
-    spots = (docs.select("shard", "doc", "tag", "text").groupBy("shard")
-             .cogroup(phrases.groupBy("shard"))
+    # Both steps read the documents from the same exchange.
+    spots = (docs.groupBy("shard").cogroup(phrases.groupBy("shard"))
              .applyInArrow(_locate(phrase, window), "key long, doc long, spot long, n int")
              .repartition("key").sortWithinPartitions("key", "doc", "spot")
              .mapInArrow(_later, "doc long, spot long, n int"))
-    by_doc = spots.groupBy("doc").agg(F.collect_list(F.struct("spot", "n")).alias("spots"))
-    return (docs.select("doc_id", "doc", "tag", "text").join(by_doc, "doc", "left")
-            .select("doc_id", "tag", "text", "spots")
-            .mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long"))
+    return (docs.groupBy("shard").cogroup(spots.select(shard, "*").groupBy("shard"))
+            .applyInArrow(_cut(window), "doc long, text string, n_words long, n_removed long")
+            .select(F.nullif("doc", F.lit(_LAST)).alias("doc_id"), "text", "n_words", "n_removed"))
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
