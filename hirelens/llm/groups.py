@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import kept
@@ -65,25 +65,36 @@ def components(edges: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
-def similar_groups(rows: DataFrame, verify: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(rows: DataFrame, describe: Callable[[DataFrame], DataFrame],
+                   near: Callable[[Column, Column], Column], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected groups of the items in ``rows`` (:data:`ROWS`).
 
-    ``verify(pairs, members)`` returns those pairs (a, b) that are similar;
-    ``members`` lists every key's items.  Returns (id, component) for linked
+    ``describe(ids)`` returns (id, about, body) of the candidates, ``about``
+    being a small summary; ``near(about, about)`` may rule a pair out by it, but
+    never a similar one; ``verify`` decides the rest, from (a, b, x, y) with the
+    two bodies x and y to the similar (a, b).  Returns (id, component) for linked
     items only.
     """
     members = kept(rows.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_linked, ROWS), "members")
-    tried = members.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    links = kept(verify(tried, members), "similar")
-    groups = components(links)
-    placed = (members.select("key", "id").union(members.select("key", "head")).distinct()
-              .join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")))
-    placed = kept(placed, "placed")
-    # Items of one key that are still apart, except pairs compared already.
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    left = placed.join(split, "key", "left_semi")
-    pairs = (left.select("key", F.col("id").alias("a"), F.col("component").alias("ca"))
-             .join(left.select("key", F.col("id").alias("b"), F.col("component").alias("cb")), "key")
-             .where("a < b and ca != cb").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    more = kept(verify(pairs, members), "similar")
-    return groups if more.isEmpty() else components(links.union(more))
+    items = kept(describe(members.select("id").union(members.select("head")).distinct()), "items")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        x = items.select(F.col("id").alias("a"), F.col("about").alias("p"), F.col("body").alias("x"))
+        y = items.select(F.col("id").alias("b"), F.col("about").alias("q"), F.col("body").alias("y"))
+        return kept(verify(pairs.join(x, "a").join(y, "b").where(near(F.col("p"), F.col("q")))
+                           .select("a", "b", "x", "y")).distinct(), "similar")
+
+    found = links(members.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
+    groups = components(found)
+    # A key may still span several groups: compare the items outside its first
+    # group with the others.  The summaries are checked within the join.
+    placed = kept(members.select("key", "id").union(members.select("key", "head")).distinct()
+                  .join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
+    split = (placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last"))
+             .where("main < last").select("key", "main"))
+    left = placed.join(split, "key").join(items.select("id", "about"), "id")
+    one, other = left.where("component != main").alias("one"), left.alias("other")
+    pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.component") != F.col("other.component"))
+                     & near(F.col("one.about"), F.col("other.about")))
+    more = links(pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct())
+    return groups if more.isEmpty() else components(found.union(more))

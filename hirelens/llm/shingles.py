@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .groups import ROWS, combined, similar_groups
-from .tables import kept, read
+from .tables import read
 from .words import mix, runs, slices, words
 
 _NO_ID = -(2**63)
+_BITS = 512
 _MANY = 8  # differences from which a subset without shingles gives no signature
 
 
@@ -38,8 +39,11 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         parts.append(code[at])
         owners.append(text[at])
     code, owner = np.concatenate(parts), np.concatenate(owners)
-    order = np.lexsort((code, owner))
+    order = np.argsort(owner, kind="stable")
     code, owner = code[order], owner[order]
+    ends = np.searchsorted(owner, np.arange(len(count) + 1)).tolist()
+    for a, b in zip(ends[:-1], ends[1:], strict=True):
+        code[a:b].sort()
     new = np.append(True, (code[1:] != code[:-1]) | (owner[1:] != owner[:-1]))[: len(code)]
     return code[new], np.searchsorted(owner[new], np.arange(len(count) + 1))
 
@@ -132,10 +136,34 @@ def _sizes(n: int):
     return count
 
 
+def _describe(n: int):
+    """Each text with its number of shingles and a parity sketch: bit i tells
+    whether an odd number of shingles hash to i.  The sketches of two sets differ
+    in at most as many bits as the sets do in shingles."""
+    def describe(batches):
+        for batch in slices(batches, "text"):
+            code, first = shingle_sets(batch.column("text"), n)
+            size = np.diff(first)
+            place = np.repeat(np.arange(len(size)) * _BITS, size) + (mix(code) % np.uint64(_BITS)).astype(np.int64)
+            odd = (np.bincount(place, minlength=len(size) * _BITS) & 1).astype(np.uint8)
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd).view(np.int64)), _BITS // 64)
+            about = pa.StructArray.from_arrays([pa.array(size), sketch.cast(pa.list_(pa.int64()))], names=["size", "sketch"])
+            yield pa.record_batch([batch.column("id"), about, batch.column("text")], names=["id", "about", "body"])
+    return describe
+
+
+def _may_match(percent: int):
+    def near(p: Column, q: Column) -> Column:
+        differ = sum((F.bit_count(p["sketch"][i].bitwiseXOR(q["sketch"][i])) for i in range(_BITS // 64)), F.lit(0))
+        return ((100 * F.least(p["size"], q["size"]) >= percent * F.greatest(p["size"], q["size"]))
+                & (differ * (100 + percent) <= (100 - percent) * (p["size"] + q["size"])))
+    return near
+
+
 def _similar(n: int, percent: int):
     def check(batches):
-        for batch in slices(batches, "ta", 2 << 20):
-            sets = [shingle_sets(batch.column(c), n) for c in ("ta", "tb")]
+        for batch in slices(batches, "x", 2 << 20):
+            sets = [shingle_sets(batch.column(c), n) for c in ("x", "y")]
             alike = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):
                 a, b = (code[first[i]: first[i + 1]] for code, first in sets)
@@ -158,21 +186,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     docs = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text")
     sizes = docs.mapInArrow(_sizes(n), "id long, size long")
 
-    def verify(pairs: DataFrame, members: DataFrame) -> DataFrame:
-        texts = texts_of(members)
-        return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")
-                .join(texts.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
-                .mapInArrow(_similar(n, percent), "a long, b long").distinct())
-
-    found: list[DataFrame] = []
-
-    def texts_of(members: DataFrame) -> DataFrame:
-        if not found:
-            ids = members.select("id").union(members.select("head")).distinct()
-            found.append(kept(docs.join(ids, "id", "left_semi"), "texts"))
-        return found[0]
-
-    groups = similar_groups(docs.mapInArrow(_sign(n, percent), ROWS), verify)
+    groups = similar_groups(
+        docs.mapInArrow(_sign(n, percent), ROWS),
+        lambda ids: docs.join(ids, "id", "left_semi").mapInArrow(
+            _describe(n), "id long, about struct<size: long, sketch: array<long>>, body string"),
+        _may_match(percent), lambda pairs: pairs.mapInArrow(_similar(n, percent), "a long, b long"))
     return (sizes.join(groups, "id", "left")
             .select(F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), F.col("size").alias("n_shingles"),
                     F.coalesce("component", F.nullif("id", F.lit(_NO_ID))).alias("component_id")))
