@@ -21,10 +21,12 @@ from pyspark.sql.types import StringType
 
 from .groups import ROWS, combined, similar_groups
 from .tables import kept, read
-from .words import _BYTE_CODE, _WHITE, mix, slices, text_bytes
+from .words import mix, slices, text_bytes
 
 _BASE = 0x9E3779B97F4A7C15
+_BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _LAST = 2**63 - 1
+_SLICE = 1 << 18  # bytes of text at once; the working arrays then stay in a core's cache
 
 
 @lru_cache(maxsize=2)
@@ -47,11 +49,9 @@ class _Lines:
         first = np.append(True, self.text[1:] != self.text[:-1])[: len(self.text)]
         self.start = np.where(first, at[self.text], np.append(0, self.end[:-1] + 1)[: len(self.end)])
         self.number = np.arange(len(self.text)) - np.flatnonzero(first)[np.cumsum(first) - 1]
-        power, self.inverse = _powers(1 << max(22, len(self.data).bit_length()))
-        code = np.where(_WHITE[self.data], np.uint64(2) * self.data + np.uint64(1), _BYTE_CODE[self.data])
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(code * power[: len(code)], dtype=np.uint64)])
-        shown = np.concatenate([[0], np.cumsum(~_WHITE[self.data])])
-        self.blank = shown[self.end] == shown[self.start]
+        power, self.inverse = _powers(1 << max(_SLICE.bit_length(), len(self.data).bit_length()))
+        self.sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODE[self.data] * power[: len(self.data)], out=self.sums[1:])
         self.id = self.hash(self.start, self.end).view(np.int64)
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -75,31 +75,42 @@ def segments(start: np.ndarray, length: np.ndarray, most: int):
                     yield fits, indexed[fits], i, (start + place + move)[fits], size_i[fits]
 
 
-def _sign(most: int, least_bytes: int):
+def _sign(most: int, least_bytes: int, rows: int = 1 << 19):
     def sign(batches):
-        for batch in slices(batches, "text"):
+        keys, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in slices(batches, "text", _SLICE):
             lines = _Lines(batch.column("text"))
             _, one = np.unique(lines.id, return_index=True)
             one = one[(lines.end - lines.start)[one] >= max(least_bytes, most + 1)]
             start, length, item = lines.start[one], (lines.end - lines.start)[one], lines.id[one]
-            keys, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for at, indexed, i, begin, size in segments(start, length, most):
                 name = mix(indexed.astype(np.uint64) << np.uint64(8) | np.uint64(i))
                 keys.append(mix(lines.hash(begin, begin + size) ^ name).view(np.int64))
                 items.append(item[at])
-            yield pa.record_batch(combined(np.concatenate(keys), np.concatenate(items)))
+            if sum(map(len, keys)) > rows:
+                yield pa.record_batch(combined(np.concatenate(keys), np.concatenate(items)))
+                keys, items = keys[:1], items[:1]
+        yield pa.record_batch(combined(np.concatenate(keys), np.concatenate(items)))
     return sign
 
 
 def _bodies(least_bytes: int):
+    """Distinct lines with their length and a parity sketch: 128 bits that tell
+    which pairs of neighbouring bytes occur an odd number of times.  One edit
+    changes at most four of them."""
     def bodies(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE):
             lines = _Lines(batch.column("text"))
             _, one = np.unique(lines.id, return_index=True)
             one = one[(lines.end - lines.start)[one] >= least_bytes]
             data = lines.data.tobytes()
-            yield pa.record_batch({"id": lines.id[one], "about": (lines.end - lines.start)[one], "body": pa.array(
-                [data[a:b] for a, b in zip(lines.start[one].tolist(), lines.end[one].tolist(), strict=True)], pa.binary())})
+            pair = (lines.data[:-1].astype(np.uint32) * np.uint32(257) + lines.data[1:]) * np.uint32(2654435761) >> np.uint32(25)
+            spans = list(zip(lines.start[one].tolist(), lines.end[one].tolist(), strict=True))
+            odd = np.array([np.bincount(pair[a: b - 1], minlength=128) & 1 for a, b in spans], np.uint8).reshape(-1, 128)
+            sketch = np.packbits(odd, axis=1).view(np.int64)
+            about = pa.StructArray.from_arrays([pa.array((lines.end - lines.start)[one]), pa.array(sketch[:, 0].copy()), pa.array(sketch[:, 1].copy())],
+                                               names=["size", "low", "high"])
+            yield pa.record_batch({"id": pa.array(lines.id[one]), "about": about, "body": pa.array([data[a:b] for a, b in spans], pa.binary())})
     return bodies
 
 
@@ -129,16 +140,18 @@ def within(a: bytes, b: bytes, most: int) -> bool:
 
 def _verify(most: int):
     def verify(batches):
-        for batch in batches:
+        for batch in slices(batches, "x", 1 << 20):
             alike = [within(x, y, most) for x, y in zip(*(batch.column(c).to_pylist() for c in ("x", "y")), strict=True)]
             yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
     return verify
 
 
 def _occurrences(batches):
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE):
         lines = _Lines(batch.column("text"))
-        use = np.flatnonzero(~lines.blank)
+        data = lines.data.tobytes()
+        use = np.array([i for i, (a, b) in enumerate(zip(lines.start.tolist(), lines.end.tolist(), strict=True))
+                        if not data[a:b].isspace() and a < b], np.int64)
         of = lines.text[use]
         yield pa.record_batch({"doc": batch.column("doc").to_numpy()[of], "tag": batch.column("tag").to_numpy()[of],
                                "line": lines.number[use], "id": lines.id[use]})
@@ -173,9 +186,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int = 6, leas
     texts = docs.select("doc", "tag", F.col("row.text").alias("text"))
     groups = similar_groups(
         texts.select("text").mapInArrow(_sign(edits, least_bytes), ROWS),
-        lambda ids: (texts.select("text").mapInArrow(_bodies(least_bytes), "id long, about long, body binary")
+        lambda ids: (texts.select("text").mapInArrow(_bodies(least_bytes), "id long, about struct<size: long, low: long, high: long>, body binary")
                      .join(ids, "id", "left_semi").dropDuplicates(["id"])),
-        lambda p, q: F.abs(p - q) <= edits, lambda pairs: pairs.mapInArrow(_verify(edits), "a long, b long"))
+        lambda p, q: (F.abs(p["size"] - q["size"]) <= edits) & (
+            F.bit_count(p["low"].bitwiseXOR(q["low"])) + F.bit_count(p["high"].bitwiseXOR(q["high"])) <= 4 * edits), lambda pairs: pairs.mapInArrow(_verify(edits), "a long, b long"))
     places = kept(texts.mapInArrow(_occurrences, "doc long, tag long, line long, id long").join(groups, "id", "left")
                   .select("doc", "tag", "line", F.coalesce("component", "id").alias("group")), "places")
     often = (places.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc", "tag", "line")).alias("first"))
