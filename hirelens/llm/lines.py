@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -95,25 +95,32 @@ def _sign(most: int, least_bytes: int, rows: int = 1 << 19):
 
 
 def _bodies(least_bytes: int):
-    """Distinct lines with their length and a parity sketch: 128 bits that tell
+    """Distinct lines with their length and a parity sketch: 256 bits that tell
     which pairs of neighbouring bytes occur an odd number of times.  One edit
-    changes at most four of them."""
+    changes at most four of them, three if it inserts or deletes a byte."""
     def bodies(batches):
         for batch in slices(batches, "text", _SLICE):
             lines = _Lines(batch.column("text"))
             _, one = np.unique(lines.id, return_index=True)
             one = one[(lines.end - lines.start)[one] >= least_bytes]
             data = lines.data.tobytes()
-            pair = (lines.data[:-1].astype(np.uint32) * np.uint32(257) + lines.data[1:]) * np.uint32(2654435761) >> np.uint32(25)
+            pair = (lines.data[:-1].astype(np.uint32) * np.uint32(257) + lines.data[1:]) * np.uint32(2654435761) >> np.uint32(24)
             spans = list(zip(lines.start[one].tolist(), lines.end[one].tolist(), strict=True))
-            odd = np.array([np.bincount(pair[a: b - 1], minlength=128) & 1 for a, b in spans], np.uint8).reshape(-1, 128)
-            sketch = np.packbits(odd, axis=1).view(np.int64)
-            about = pa.StructArray.from_arrays([pa.array((lines.end - lines.start)[one]), pa.array(sketch[:, 0].copy()), pa.array(sketch[:, 1].copy())],
-                                               names=["size", "low", "high"])
+            odd = np.array([np.bincount(pair[a: b - 1], minlength=256) & 1 for a, b in spans], np.uint8).reshape(-1, 256)
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd).view(np.int64)), 4).cast(pa.list_(pa.int64()))
+            about = pa.StructArray.from_arrays([pa.array((lines.end - lines.start)[one]), sketch], names=["size", "sketch"])
             yield pa.record_batch({"id": pa.array(lines.id[one]), "about": about, "body": pa.array([data[a:b] for a, b in spans], pa.binary())})
     return bodies
 
 
+def _may_match(most: int):
+    def near(p: Column, q: Column) -> Column:
+        longer = F.abs(p["size"] - q["size"])
+        differ = sum((F.bit_count(p["sketch"][i].bitwiseXOR(q["sketch"][i])) for i in range(4)), F.lit(0))
+        return (longer <= most) & (differ <= 4 * most - longer)
+    return near
+
+
 def within(a: bytes, b: bytes, most: int) -> bool:
     """Whether a and b are at most ``most`` single-byte edits apart.
 
@@ -186,10 +193,9 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int = 6, leas
     texts = docs.select("doc", "tag", F.col("row.text").alias("text"))
     groups = similar_groups(
         texts.select("text").mapInArrow(_sign(edits, least_bytes), ROWS),
-        lambda ids: (texts.select("text").mapInArrow(_bodies(least_bytes), "id long, about struct<size: long, low: long, high: long>, body binary")
+        lambda ids: (texts.select("text").mapInArrow(_bodies(least_bytes), "id long, about struct<size: long, sketch: array<long>>, body binary")
                      .join(ids, "id", "left_semi").dropDuplicates(["id"])),
-        lambda p, q: (F.abs(p["size"] - q["size"]) <= edits) & (
-            F.bit_count(p["low"].bitwiseXOR(q["low"])) + F.bit_count(p["high"].bitwiseXOR(q["high"])) <= 4 * edits), lambda pairs: pairs.mapInArrow(_verify(edits), "a long, b long"))
+        _may_match(edits), lambda pairs: pairs.mapInArrow(_verify(edits), "a long, b long"))
     places = kept(texts.mapInArrow(_occurrences, "doc long, tag long, line long, id long").join(groups, "id", "left")
                   .select("doc", "tag", "line", F.coalesce("component", "id").alias("group")), "places")
     often = (places.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc", "tag", "line")).alias("first"))
