@@ -19,30 +19,28 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def connected_components(pairs: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph given as (node, token) pairs:
     two nodes are connected when they share a token, transitively.
 
     Returns (node, component) where component is the smallest node of the
-    component.  Labels alternate between the two sides (min over a token's
-    nodes, then min over a node's tokens) until no node label changes; the
-    number of iterations is bounded by the component diameter.
+    component.  Each step takes the smallest label among a node's neighbours and
+    then that label's own label, until nothing changes; these jumps keep the
+    number of steps small on long chains.
     """
     pairs = _cut(pairs.select("node", "token").distinct())
     labels = _cut(pairs.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
+    while True:
         token_min = (pairs.join(labels, "node")
                      .groupBy("token").agg(F.min("label").alias("tlabel")))
         proposed = (pairs.join(token_min, "token")
-                    .groupBy("node").agg(F.min("tlabel").alias("plabel")))
-        new = _cut(labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", "plabel").alias("label"),
-                           (F.coalesce(F.col("plabel") < F.col("label"), F.lit(False))).alias("changed")))
-        n_changed = new.where("changed").count()
-        labels = new.select("node", "label")
-        if n_changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+                    .groupBy("node").agg(F.min("tlabel").alias("via")))
+        far = labels.select(F.col("node").alias("via"), F.col("label").alias("far"))
+        new = _cut(labels.join(proposed, "node").join(far, "via")
+                   .select("node", F.least("via", "far").alias("new"), "label"))
+        labels = new.select("node", F.col("new").alias("label"))
+        if new.where(F.col("new") < F.col("label")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
@@ -136,67 +134,21 @@ def pagerank(edges: DataFrame, nodes: DataFrame | None = None, damping: float =
     return state.select("node", "rank")
 
 
-def _label_propagation_local(edge_rows, max_iterations):
-    from collections import defaultdict
-    incoming = defaultdict(list)
-    nodes = set()
-    for src, dst, w in edge_rows:
-        incoming[dst].append((src, float(w)))
-        nodes.update((src, dst))
-    labels = {v: v for v in nodes}
-    for _ in range(max_iterations):
-        new = {}
-        for v in nodes:
-            scores = defaultdict(float)
-            for u, w in incoming.get(v, ()):
-                scores[labels[u]] += w
-            if scores:
-                top = max(scores.values())
-                new[v] = min(lab for lab, sc in scores.items() if sc == top)
-            else:
-                new[v] = labels[v]
-        changed = any(new[v] != labels[v] for v in nodes)
-        labels = new
-        if not changed:
-            break
-    return sorted(labels.items())
-
-
-def label_propagation(edges: DataFrame, max_iterations: int = 20,
-                      local_edge_limit: int = 200_000) -> DataFrame:
-    """Weighted label propagation over directed (src, dst, weight) edges
-    (pass both directions for an undirected graph).
+def strongest_partner_groups(pairs: DataFrame) -> DataFrame:
+    """Groups of items that belong together, from (a, b, n_ab, n_a, n_b, n).
 
-    Every node starts with its own name as label and repeatedly takes the
-    label with the largest total weight among its in-neighbours, ties to the
-    smallest label, synchronously, until no label changes or
-    ``max_iterations`` is reached.  Returns (node, label).
-
-    Graphs of at most ``local_edge_limit`` edges (checked by a count) are
-    iterated in one local loop; larger ones as Spark jobs with a checkpoint
-    per iteration.
+    Each item is linked to the partner it is most surely found with: the one
+    with the largest log-likelihood ratio among those it meets more often than
+    chance, ties to the smallest name.  Linked items form groups, so there is one
+    answer on every run.  Returns (node, component) for linked items only.
     """
-    spark = edges.sparkSession
-    edges = _cut(edges.select("src", "dst", "weight"))
-    if edges.count() <= local_edge_limit:
-        rows = [(r["src"], r["dst"], r["weight"]) for r in edges.collect()]
-        return spark.createDataFrame(_label_propagation_local(rows, max_iterations) or [],
-                                     "node string, label string")
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = _cut(nodes.withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
-        scores = (edges.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                  .groupBy("dst", "label").agg(F.sum("weight").alias("score")))
-        # The label with the largest score wins; ties go to the smallest label.
-        top = scores.groupBy("dst").agg(F.max("score").alias("top"))
-        best = (scores.join(top, "dst")
-                .where(F.col("score") == F.col("top"))
-                .groupBy("dst").agg(F.min("label").alias("new_label")))
-        new = _cut(labels.join(best, labels["node"] == best["dst"], "left")
-                   .select("node", F.coalesce("new_label", "label").alias("label"),
-                           (F.coalesce("new_label", "label") != F.col("label")).alias("changed")))
-        n_changed = new.where("changed").count()
-        labels = new.select("node", "label")
-        if n_changed == 0:
-            break
-    return labels
+    def term(k, row, column):
+        return F.when(k > 0, k * F.log(k * F.col("n") / (row * column))).otherwise(0.0)
+
+    ab, a, b, n = (F.col(c).cast("double") for c in ("n_ab", "n_a", "n_b", "n"))
+    ratio = 2 * (term(ab, a, b) + term(a - ab, a, n - b) + term(b - ab, n - a, b) + term(n - a - b + ab, n - a, n - b))
+    sure = pairs.where(ab * n > a * b).select("a", "b", F.round(ratio, 6).alias("ratio"))
+    both = sure.union(sure.select("b", "a", "ratio"))
+    partner = both.groupBy("a").agg(F.min(F.struct(-F.col("ratio"), "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+    token = F.concat_ws("\u0000", F.least("a", "b"), F.greatest("a", "b"))
+    return connected_components(partner.select(F.explode(F.array("a", "b")).alias("node"), token.alias("token")))

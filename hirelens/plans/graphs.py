@@ -60,16 +60,14 @@ def skill_pagerank(spark: SparkSession, tables_dir: str, jobs_path: str | None =
     return graph.pagerank(edges).select(F.col("node").alias("skill"), "rank")
 
 
-def skill_graph_communities(spark: SparkSession, tables_dir: str, min_lift: float = 1.5,
+def skill_graph_communities(spark: SparkSession, tables_dir: str,
                             jobs_path: str | None = None) -> DataFrame:
     """Communities of skills asked for together.
 
-    Edges keep only pairs that co-occur clearly more often than independence
-    predicts (lift n_ab * N / (n_a * n_b) above ``min_lift``) and are weighted
-    by their lift, so that skills everybody lists (hubs such as python) do not
-    absorb every community; weighted label propagation then groups the skills.
-    Skills with no such edge form their own community.  Returns (skill,
-    community, n_skills); a community is named by its smallest skill.
+    Each skill is linked to the skill it is most surely listed with, measured by
+    the log-likelihood ratio, and linked skills form a community.  A skill that
+    goes with no other is a community of its own.  Returns (skill, community,
+    n_skills); a community is named by its smallest skill.
     """
     shared_dir(spark)
     jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path, columns=["technical_tools"])
@@ -83,11 +81,10 @@ def skill_graph_communities(spark: SparkSession, tables_dir: str, min_lift: floa
     pairs = analytics.skill_cooccurrence(tagged)
     a = counts.select(F.col("skill").alias("skill_a"), F.col("n").alias("n_a"))
     b = counts.select(F.col("skill").alias("skill_b"), F.col("n").alias("n_b"))
-    lift = F.col("n_postings") * F.lit(n_total) / (F.col("n_a") * F.col("n_b"))
-    strong = (pairs.join(a, "skill_a").join(b, "skill_b")
-              .select("skill_a", "skill_b", lift.alias("lift"))
-              .where(F.col("lift") > min_lift))
-    labels = graph.label_propagation(graph.undirected(strong, "skill_a", "skill_b", "lift"))
+    together = pairs.join(a, "skill_a").join(b, "skill_b").select(
+        F.col("skill_a").alias("a"), F.col("skill_b").alias("b"), F.col("n_postings").alias("n_ab"),
+        "n_a", "n_b", F.lit(n_total).alias("n"))
+    labels = graph.strongest_partner_groups(together).withColumnRenamed("component", "label")
     all_skills = counts.select("skill")
     assigned = (all_skills.join(labels, all_skills["skill"] == labels["node"], "left")
                 .select("skill", F.coalesce("label", "skill").alias("label")))

@@ -104,8 +104,14 @@ def refresh_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 2
 
 def refresh_skill_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 20,
                          out_dir: str | None = None) -> DataFrame:
-    """The project's whole run, answering which skills most postings ask for."""
-    return refresh_report(spark, tables_dir, as_of=as_of, k=k, out_dir=out_dir)["top_skills"]
+    """The project's whole run, answering which skills most postings ask for.
+    The number of jobs and a five-row preview are written beside both tables, as
+    ``n_jobs`` and ``preview``."""
+    out_dir = out_dir or new_output_dir(spark, "refresh")
+    made = refresh_report(spark, tables_dir, as_of=as_of, k=k, out_dir=out_dir)
+    for name in ("n_jobs", "preview"):
+        made[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return made["top_skills"]
 
 
 def latest_job_snapshot(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:

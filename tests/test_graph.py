@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hirelens.operators import graph, similarity
-from hirelens.plans import graphs
+from hirelens.plans import graphs, publish
 
 
 def test_connected_components(spark):
@@ -68,13 +68,26 @@ def test_pagerank_local_and_distributed_agree_with_brute_force(spark):
     assert abs(sum(local.values()) - 1) < 1e-9
 
 
-def test_label_propagation_paths_agree(spark):
-    edges = [("a", "b", 3.0), ("b", "a", 3.0), ("b", "c", 1.0), ("c", "b", 1.0),
-             ("c", "d", 5.0), ("d", "c", 5.0), ("e", "f", 1.0), ("f", "e", 1.0)]
-    df = spark.createDataFrame(edges, "src string, dst string, weight double")
-    local = {r.node: r.label for r in graph.label_propagation(df).collect()}
-    dist = {r.node: r.label for r in graph.label_propagation(df, local_edge_limit=0).collect()}
-    assert local == dist
+def test_two_stacks_are_two_communities(spark):
+    lists = [["sql", "excel", "vba"]] * 30 + [["python", "spark", "kafka"]] * 20 + [["sql", "python"]] * 5 + [["excel"]] * 5
+    n = {x: sum(x in p for p in lists) for x in sorted({x for p in lists for x in p})}
+    rows = [(a, b, both, n[a], n[b], len(lists)) for a in n for b in n if a < b and (both := sum(a in p and b in p for p in lists))]
+    df = spark.createDataFrame(rows, "a string, b string, n_ab long, n_a long, n_b long, n long")
+    for parts in (1, 7):
+        got = {r.node: r.component for r in graph.strongest_partner_groups(df.repartition(parts)).collect()}
+        assert got == {"sql": "excel", "excel": "excel", "vba": "excel", "python": "kafka", "spark": "kafka", "kafka": "kafka"}
+
+
+def test_long_chain_of_names_is_one_component(spark):
+    df = spark.createDataFrame([(f"n{i + j:04}", f"t{i:04}") for i in range(250) for j in (0, 1)], "node string, token string")
+    assert {r.component for r in graph.connected_components(df).collect()} == {"n0000"}
+
+
+def test_report_run_writes_count_and_preview(spark, data_dir, scratch_dir):
+    publish.refresh_skill_report(spark, f"{data_dir}/sf0.001", out_dir=scratch_dir + "/out")
+    jobs = spark.read.parquet(scratch_dir + "/out/jobs").count()
+    assert spark.read.parquet(scratch_dir + "/out/n_jobs").first().n_jobs == jobs
+    assert spark.read.parquet(scratch_dir + "/out/preview").count() == 5
 
 
 def _shingles(t, k=5):
