@@ -149,7 +149,7 @@ def identify(docs: DataFrame, model: Model, columns: tuple[str, ...] = ("doc_id"
     text under an empty model is ``und`` with score 0 and no ``bits_per_byte``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.select(*columns, F.col("text").alias("_text"),
+    docs = docs.select(*dict.fromkeys([*columns, "text"]),  # the text travels once
                        F.coalesce(F.expr(r"text rlike '\\p{L}'"), F.lit(False)).alias("_letters"))
     types = {f.name: f for f in docs.schema}
     schema = ", ".join([f"`{c}` {types[c].dataType.simpleString()}" for c in columns]
@@ -158,8 +158,8 @@ def identify(docs: DataFrame, model: Model, columns: tuple[str, ...] = ("doc_id"
     def run(batches):
         known = shared.value
         names = np.array([*known.languages, UNKNOWN], object)
-        for batch in slices(batches, "_text", 2 << 20):
-            texts, told = batch.column("_text"), batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
+        for batch in slices(batches, "text", 1 << 18):
+            texts, told = batch.column("text"), batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
             told &= len(known.languages) > 0
             best, score, rate = np.full(len(told), len(names) - 1), np.zeros(len(told)), np.full(len(told), np.nan)
             if told.any():
