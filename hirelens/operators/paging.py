@@ -27,7 +27,8 @@ def page_outcomes(result_pages: DataFrame, search_runs: DataFrame | None = None,
 
     Columns: fetched_at, query, n_pages, error_pages, stop_page (NULL when no
     stop page exists), last_page (the last page that counts), failed,
-    first_error.
+    first_error, and decided: whether later pages of the log, which come in
+    order, can no longer change the outcome.
     """
     per_page = (result_pages
                 .groupBy(*BATCH_KEYS, "page")
@@ -71,7 +72,10 @@ def page_outcomes(result_pages: DataFrame, search_runs: DataFrame | None = None,
                     (F.coalesce(F.col("failed_upto"), F.lit(False))
                      | (F.coalesce(F.col("n_upto"), F.lit(0)) != F.col("last_page") + 1))
                     .alias("failed"),
-                    F.col("first_failed.err.error").alias("first_error")))
+                    F.col("first_failed.err.error").alias("first_error"),
+                    (F.coalesce(F.col("failed_upto"), F.lit(False))
+                     | (F.col("stop_page").isNotNull() & (F.coalesce(F.col("n_upto"), F.lit(0)) == F.col("last_page") + 1)))
+                    .alias("decided")))
 
 
 def kept_records(raw_postings: DataFrame, result_pages: DataFrame,

@@ -1,301 +1,294 @@
 """Streaming ingest: keep jobs, skill counts, alerts and the quarantine
 current as records land.
 
-Event time is the run stamp of each record.  Batches of a run land at most
-``lateness`` after the run, so a watermark of that size on the run time bounds
-the deduplication state (a record and its repeated landings share a run time)
-without dropping any record that keeps that promise.
+Each job appends what a micro-batch brought under its batch id: a replayed
+batch replaces its own rows, a batch costs its own size, and no record is
+dropped for landing late.  The page rules come later, and settle a search only
+once its page log does (a stop page with all pages before it, or an error).
+Until then its records are held.  After the last record of a finished input,
+``finished=True`` judges the remaining searches by their page log as it stands.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.parsing import run_timestamp
-from ..operators import paging, skills, validation
-from ..plans.incremental import bucketed_jobs, bucketed_skill_counts, keyed_survivors, upsert_bucketed
-from ..session import shared_dir
+from ..operators import cleaning, paging, skills, validation
+from ..plans import inputs
+from ..plans.incremental import keyed_survivors, merge_state
 from ..sources import schema, tables
 
-RECORD_KEYS = ["batch_name", "page", "pos"]
-DEFAULT_LATENESS = "11 days"
+RECORD_KEYS = paging.RECORD_KEYS
+RAW_COLUMNS = schema.RAW_POSTINGS.fieldNames()
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Landed records as a stream (declared schema), with ``run_time``."""
+    """Landed records as a stream, with the declared schema."""
     reader = spark.readStream.schema(schema.RAW_POSTINGS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir).withColumn("run_time", run_timestamp("fetched_at"))
+    return reader.parquet(landing_dir)
 
 
-def distinct_records(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Drop repeated landings of a record (same batch_name, page, pos).
+def _start(stream: DataFrame, sink, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime="1 minute")).start()
 
-    The run time is part of the key and carries the watermark, so the state
-    of a run is evicted once its lateness has passed."""
-    return (stream.withWatermark("run_time", lateness)
-            .dropDuplicates([*RECORD_KEYS, "run_time"]))
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
-def page_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The page log's verdict per (fetched_at, query), as it stands now."""
-    return paging.page_outcomes(tables.result_pages(spark, tables_dir),
-                                tables.search_runs(spark, tables_dir)).select(
-        "fetched_at", "query", "failed", "last_page")
 
+def _last(table: DataFrame | None, column: str = "batch_id") -> int:
+    """The largest batch id of a table, -1 when it has none."""
+    found = None if table is None else table.agg(F.max(column)).first()[0]
+    return -1 if found is None else found
 
-def kept_in(records: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Records of ``records`` that a decided, non-failed batch keeps."""
-    return (records.join(decisions.where(~F.col("failed")), ["fetched_at", "query"])
-            .where(F.col("page") <= F.col("last_page"))
-            .drop("failed", "last_page"))
 
+def _log(spark: SparkSession, path: str, column: str, batch_id: int) -> None:
+    """Note a finished step; a replayed one may appear twice."""
+    spark.range(1).select(F.lit(batch_id).cast("long").alias(column)).write.mode("append").parquet(path)
 
-def _latest(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+
+def page_decisions(spark: SparkSession, tables_dir: str, finished: bool = False) -> DataFrame:
+    """Settled searches (fetched_at, query) with ``failed`` and ``last_page``;
+    every logged search when the input is ``finished``."""
+    outcome = paging.page_outcomes(tables.result_pages(spark, tables_dir), tables.search_runs(spark, tables_dir))
+    return (outcome.where(F.lit(finished) | F.col("decided"))
+            .select("fetched_at", "query", "failed", "last_page"))
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    df = _latest(spark, f"{root}/commits")
-    if df is None:
-        return []
-    return sorted(r["batch_id"] for r in df.select("batch_id").collect())
+def kept_in(records: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Records that a settled search without failure keeps."""
+    return (records.join(decisions.where(~F.col("failed")), paging.BATCH_KEYS)
+            .where(F.col("page") <= F.col("last_page"))
+            .drop("failed", "last_page"))
 
 
-class JobsUpserter:
-    """``foreachBatch`` sink that keeps ``jobs``, ``job_skills``, skill counts
-    and a quarantine table current under ``out_dir``.
+# --- jobs, skill counts and quarantine ---------------------------------------
 
-    The jobs state is bucketed by id hash (``state/``): a micro-batch reads
-    and rewrites only the buckets of the ids it carries, so its cost follows
-    the batch, not the table.  Records whose (run, query) has no verdict in
-    the page log yet are held (``held/<batch id>``) and retried with every
-    later batch.  A commit row is written last; a replayed batch id merges
-    again, which the per-id minimum makes harmless, and rewrites its own
-    held and quarantine partitions.
-    """
+class JobsTable:
+    """The streamed jobs table under ``out_dir``, and the ``foreachBatch`` sink
+    that feeds it.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, as_of: str,
-                 n_buckets: int = 64):
-        self.spark, self.tables_dir, self.out_dir, self.as_of = spark, tables_dir, out_dir, as_of
-        self.n_buckets = n_buckets
-        self.taxonomy = skills.load_taxonomy(
-            skills.skill_taxonomy(tables.skill_terms(spark, tables_dir), "default"))
+    ``records/`` and ``quarantine/`` hold what each micro-batch landed.  Every
+    ``compact_every`` batches the waiting records of settled searches are folded
+    into a new version of the table (``versions/upto=<batch id>``), the others
+    go to ``held/``, and ``skill_counts/`` gets the counts of that version.  Reads
+    add the records that landed since.  Survivors are a minimum per id, so
+    folding a record twice changes nothing.  Older versions stay in place.
+    """
 
-    def _previous(self, batch_id: int) -> int | None:
-        done = [v for v in _versions(self.spark, self.out_dir) if v < batch_id]
-        return done[-1] if done else None
+    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, as_of: str = inputs.AS_OF,
+                 compact_every: int = 20):
+        self.spark, self.tables_dir, self.out_dir = spark, tables_dir, out_dir
+        self.as_of, self.compact_every = as_of, compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, out = self.spark, self.out_dir
-        shared_dir(spark)
-        prev = self._previous(batch_id)
-        raw_cols = [f.name for f in schema.RAW_POSTINGS.fields]
-        records = batch.select(*raw_cols)
-        held = _latest(spark, f"{out}/held/{prev}") if prev is not None else None
-        if held is not None:
-            records = records.unionByName(held.select(*raw_cols))
-        # Persisted for this batch: it feeds both the held table and the upsert.
-        records = records.dropDuplicates(RECORD_KEYS).persist()
-        try:
-            decisions = page_decisions(spark, self.tables_dir)
-            decided = decisions.select("fetched_at", "query")
-            records.join(decided, ["fetched_at", "query"], "left_anti") \
-                .write.mode("overwrite").parquet(f"{out}/held/{batch_id}")
-            kept = kept_in(records, decisions)
-            upsert_bucketed(spark, f"{out}/state", keyed_survivors(kept, self.as_of), self.taxonomy,
-                            self.n_buckets)
-        finally:
-            records.unpersist()
-        problems = validation.validate_records(batch.select(*raw_cols))
-        seen = _latest(spark, f"{out}/quarantine")
-        if seen is not None:
-            seen = seen.where(F.col("batch_id") < batch_id)
-            problems = problems.join(seen.select(*RECORD_KEYS, "problem"),
-                                     [*RECORD_KEYS, "problem"], "left_anti")
-        (problems.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
-        (spark.createDataFrame([(batch_id,)], "batch_id long")
-         .write.mode("append").parquet(f"{out}/commits"))
-
-
-def start_jobs_stream(spark: SparkSession, landing_dir: str, tables_dir: str, out_dir: str,
-                      checkpoint_dir: str, as_of: str = "2026-07-01",
-                      files_per_trigger: int | None = None, available_now: bool = True,
-                      n_buckets: int = 64):
-    """Start the streaming upsert of ``jobs`` (plus job_skills, skill counts
-    and quarantine) from a landing folder; returns the StreamingQuery.
-    ``n_buckets`` sets how finely the jobs state is split by id hash; size it
-    so one bucket is a comfortable file (for example a few hundred MB)."""
-    sink = JobsUpserter(spark, tables_dir, out_dir, as_of, n_buckets)
-    writer = (landed_stream(spark, landing_dir, files_per_trigger)
-              .writeStream.foreachBatch(sink)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current_jobs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The streamed jobs table as of the last committed micro-batch."""
-    if not _versions(spark, out_dir):
-        raise FileNotFoundError(f"no committed micro-batch under {out_dir}")
-    return bucketed_jobs(spark, f"{out_dir}/state")
-
-
-def current_skill_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Postings per skill of the streamed jobs table."""
-    if not _versions(spark, out_dir):
-        raise FileNotFoundError(f"no committed micro-batch under {out_dir}")
-    return bucketed_skill_counts(spark, f"{out_dir}/state")
-
-
-def current_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    committed = [v for v in _versions(spark, out_dir)]
-    q = spark.read.parquet(f"{out_dir}/quarantine")
-    return q.where(F.col("batch_id").isin(committed)).drop("batch_id")
-
-
-# --- announcements: each posting once --------------------------------------
-
-ALERT_SCHEMA = "id string, first_landed_at timestamp"
-ANNOUNCED_STATE = "announced boolean"
-
-
-def _announce_once(key, frames, state: GroupState):
-    if state.exists:
-        return
-    first = None
-    for pdf in frames:
-        m = pdf["landed_at"].min()
-        first = m if first is None or m < first else first
-    state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "first_landed_at": [first]})
-
-
-def new_posting_alerts(kept_stream: DataFrame) -> DataFrame:
-    """One row per posting id, emitted the first time a kept record of it
-    lands: (id, first_landed_at).  The set of announced ids is operator state
-    in the checkpoint, so a restart announces no id twice."""
-    return (kept_stream.where(F.col("id").isNotNull())
-            .select("id", "landed_at")
-            .groupBy("id")
-            .applyInPandasWithState(_announce_once, ALERT_SCHEMA, ANNOUNCED_STATE,
-                                    "append", GroupStateTimeout.NoTimeout))
-
-
-def start_new_posting_alerts(spark: SparkSession, landing_dir: str, tables_dir: str, out_dir: str,
-                             checkpoint_dir: str, files_per_trigger: int | None = None):
-    kept = kept_in(landed_stream(spark, landing_dir, files_per_trigger), page_decisions(spark, tables_dir))
-    return (new_posting_alerts(kept).writeStream.format("parquet")
-            .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-            .outputMode("append").trigger(availableNow=True).start())
-
+        batch.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{self.out_dir}/records/batch_id={batch_id}")
+        landed = self.spark.read.schema(schema.RAW_POSTINGS).parquet(f"{self.out_dir}/records/batch_id={batch_id}")
+        (validation.validate_records(landed)
+         .write.mode("overwrite").parquet(f"{self.out_dir}/quarantine/batch_id={batch_id}"))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _version(self) -> int:
+        return _last(_stored(self.spark, f"{self.out_dir}/compactions"), "upto")
+
+    def _waiting(self, version: int) -> DataFrame | None:
+        """Landed records that no version holds yet."""
+        landed = _stored(self.spark, f"{self.out_dir}/records")
+        if landed is None:
+            return None
+        landed = landed.where(F.col("batch_id") > version).select(*RAW_COLUMNS)
+        if version < 0:
+            return landed
+        return landed.unionByName(self.spark.read.parquet(f"{self.out_dir}/held/upto={version}"))
+
+    def _merged(self, version: int, waiting: DataFrame, decisions: DataFrame) -> DataFrame:
+        stored = self.spark.read.parquet(f"{self.out_dir}/versions/upto={version}") if version >= 0 else None
+        return merge_state(stored, keyed_survivors(kept_in(waiting, decisions), self.as_of))
+
+    def compact(self, batch_id: int) -> None:
+        """Fold all records up to ``batch_id``, the latest batch, into a new version."""
+        version = self._version()
+        if version >= batch_id:
+            return  # a replayed batch
+        waiting, decisions = self._waiting(version), page_decisions(self.spark, self.tables_dir)
+        new = f"{self.out_dir}/versions/upto={batch_id}"
+        self._merged(version, waiting, decisions).write.mode("overwrite").parquet(new)
+        (waiting.join(decisions, paging.BATCH_KEYS, "left_anti").select(*RAW_COLUMNS)
+         .write.mode("overwrite").parquet(f"{self.out_dir}/held/upto={batch_id}"))
+        (self._count_skills(self.spark.read.parquet(new))
+         .write.mode("overwrite").parquet(f"{self.out_dir}/skill_counts/upto={batch_id}"))
+        # Written last: a version without this row doesn't count.
+        _log(self.spark, f"{self.out_dir}/compactions", "upto", batch_id)
+
+    def jobs(self, finished: bool = False) -> DataFrame:
+        """The jobs table as of now, with the page log as it stands now."""
+        version = self._version()
+        waiting = self._waiting(version)
+        if waiting is None:
+            raise FileNotFoundError(f"no records landed under {self.out_dir}")
+        decisions = page_decisions(self.spark, self.tables_dir, finished)
+        return self._merged(version, waiting, decisions).select(*cleaning.JOBS_COLUMNS)
+
+    def _count_skills(self, jobs: DataFrame) -> DataFrame:
+        pairs = skills.explode_job_skills(jobs, inputs.taxonomy(self.spark, self.tables_dir), carry=["id"])
+        return pairs.groupBy("skill").agg(F.count(F.lit(1)).alias("count"))
+
+    def skill_counts(self, finished: bool = False) -> DataFrame:
+        """Postings per skill of :meth:`jobs`."""
+        return self._count_skills(self.jobs(finished))
+
+    def quarantine(self) -> DataFrame:
+        """Problems of malformed records, each once however often it landed."""
+        return quarantined(self.spark, f"{self.out_dir}/quarantine").drop("batch_id")
+
+
+def start_jobs_stream(table: JobsTable, landing_dir: str, checkpoint_dir: str,
+                      files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Feed ``table`` from a landing folder."""
+    return _start(landed_stream(table.spark, landing_dir, files_per_trigger), table, checkpoint_dir, available_now)
 
-# --- quarantine as a stream -------------------------------------------------
 
 def start_quarantine_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                            files_per_trigger: int | None = None, lateness: str = DEFAULT_LATENESS):
-    """Validate every landed record once (repeated landings dropped by the
-    checkpointed dedup) and append problem rows to a Parquet table; the file
-    sink's commit log makes the appends exactly-once across restarts."""
-    records = distinct_records(landed_stream(spark, landing_dir, files_per_trigger), lateness)
-    problems = validation.validate_records(records, dedupe=False)
+                            files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the problems of every landed record to a Parquet table.  The file
+    sink's log makes a restart repeat none; read it with :func:`quarantined`."""
+    problems = validation.validate_records(landed_stream(spark, landing_dir, files_per_trigger), dedupe=False)
     return (problems.writeStream.format("parquet")
             .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
             .outputMode("append").trigger(availableNow=True).start())
 
 
-# --- run volume alerts --------------------------------------------------------
-
-def expected_run_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run: records its non-failed queries will keep (page sizes up to
-    each stop page), and whether the page log has decided all its queries."""
-    pages = (tables.result_pages(spark, tables_dir)
-             .groupBy("fetched_at", "query", "page").agg(F.max("n_results").alias("n")))
-    dec = page_decisions(spark, tables_dir)
-    per_query = (pages.join(dec, ["fetched_at", "query"])
-                 .where(~F.col("failed") & (F.col("page") <= F.col("last_page")))
-                 .groupBy("fetched_at", "query").agg(F.sum("n").alias("n")))
-    specs = tables.search_runs(spark, tables_dir).select("fetched_at", "query").distinct()
-    return (specs.join(dec, ["fetched_at", "query"], "left")
-            .join(per_query, ["fetched_at", "query"], "left")
-            .groupBy("fetched_at")
-            .agg(F.sum(F.when(~F.col("failed"), F.coalesce("n", F.lit(0))).otherwise(0)).alias("expected"),
-                 F.bool_and(F.col("failed").isNotNull()).alias("decided")))
-
-
-class RunVolumeAlerter:
-    """``foreachBatch`` sink over the running per-run totals (update mode):
-    writes the totals and alert rows under ``out_dir``.  A ``warning`` is
-    raised when a complete run is first known below ``minimum``; a
-    ``revision`` whenever a later batch changes a run's total after its
-    first alert.  Alerts of earlier batches decide what is new, so a replayed
-    batch id repeats nothing."""
-
-    def __init__(self, spark, tables_dir, out_dir, minimum=500):
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined problems, one row per record and problem."""
+    return spark.read.parquet(out_dir).dropDuplicates([*RECORD_KEYS, "problem"])
+
+
+# --- announcements: each posting once ----------------------------------------
+
+class PostingAlerts:
+    """``foreachBatch`` sink that announces each posting id once, when the first
+    record of it is kept: ``alerts/`` holds (id, first_landed_at).  With
+    ``finished`` the page log is taken as complete from the start; otherwise a
+    held record can be older than the one that was announced."""
+
+    COLUMNS = ["fetched_at", "query", "page", "id", "landed_at"]
+
+    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, finished: bool = False):
+        self.spark, self.tables_dir, self.out_dir, self.finished = spark, tables_dir, out_dir, finished
+
+    def _new(self, waiting: DataFrame, decisions: DataFrame, before: int) -> DataFrame:
+        first = kept_in(waiting, decisions).groupBy("id").agg(F.min("landed_at").alias("first_landed_at"))
+        told = _stored(self.spark, f"{self.out_dir}/alerts")
+        return first if told is None else first.join(told.where(F.col("batch_id") < before), "id", "left_anti")
+
+    def _batches(self) -> DataFrame | None:
+        return _stored(self.spark, f"{self.out_dir}/batches")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        waiting, done = batch.where("id is not null").select(*self.COLUMNS), self._batches()
+        before = -1 if done is None else _last(done.where(F.col("batch_id") < batch_id))
+        if before >= 0:
+            waiting = waiting.unionByName(self.spark.read.parquet(f"{self.out_dir}/held/batch_id={before}"))
+        decisions = page_decisions(self.spark, self.tables_dir, self.finished)
+        (waiting.join(decisions, paging.BATCH_KEYS, "left_anti").select(*self.COLUMNS)
+         .write.mode("overwrite").parquet(f"{self.out_dir}/held/batch_id={batch_id}"))
+        (self._new(waiting, decisions, batch_id)
+         .write.mode("overwrite").parquet(f"{self.out_dir}/alerts/batch_id={batch_id}"))
+        _log(self.spark, f"{self.out_dir}/batches", "batch_id", batch_id)
+
+    def release(self, finished: bool = False) -> None:
+        """Announce held postings whose search has been settled since, without
+        waiting for another record.  Call it while the stream is stopped."""
+        last = _last(self._batches())
+        if last < 0:
+            return
+        held = self.spark.read.parquet(f"{self.out_dir}/held/batch_id={last}")
+        (self._new(held, page_decisions(self.spark, self.tables_dir, finished), last + 1)
+         .write.mode("append").parquet(f"{self.out_dir}/alerts/batch_id={last}"))
+
+    def alerts(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out_dir}/alerts").select("id", "first_landed_at")
+
+
+def start_new_posting_alerts(alerts: PostingAlerts, landing_dir: str, checkpoint_dir: str,
+                             files_per_trigger: int | None = None) -> StreamingQuery:
+    return _start(landed_stream(alerts.spark, landing_dir, files_per_trigger), alerts, checkpoint_dir)
+
+
+# --- run volume alerts ---------------------------------------------------------
+
+class RunVolume:
+    """``foreachBatch`` sink that watches how many records each run keeps.
+
+    ``alerts/`` gets a ``warning`` when a run whose searches are all settled and
+    landed is first known to be below ``minimum``, a run without any record
+    included, and a ``revision`` when the total changes after that.  Only the keys
+    of records are stored, and counted anew with each batch, so that repeated
+    landings and late page logs can't leave a total wrong.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, minimum: int = 500):
         self.spark, self.tables_dir, self.out_dir, self.minimum = spark, tables_dir, out_dir, minimum
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark, out = self.spark, self.out_dir
-        updates = updates.select("fetched_at", F.col("count").alias("total"))
-        (updates.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out}/totals/batch_id={batch_id}"))
-        expected = expected_run_records(spark, self.tables_dir)
-        earlier = _latest(spark, f"{out}/alerts")
-        last = None
-        if earlier is not None:
-            earlier = earlier.where(F.col("batch_id") < batch_id)
-            last = (earlier.groupBy("fetched_at")
-                    .agg(F.max_by("total", "batch_id").alias("alerted_total")))
-        cand = updates.join(expected, "fetched_at", "left")
-        if last is not None:
-            cand = cand.join(last, "fetched_at", "left")
+    def totals(self) -> DataFrame:
+        """Distinct kept records of every logged run: fetched_at, total, below_target."""
+        runs = tables.search_runs(self.spark, self.tables_dir).select("fetched_at").distinct()
+        landed = _stored(self.spark, f"{self.out_dir}/keys")
+        if landed is None:
+            counted = runs.withColumn("n", F.lit(None).cast("long"))
         else:
-            cand = cand.withColumn("alerted_total", F.lit(None).cast("bigint"))
-        complete = F.coalesce(F.col("decided") & (F.col("total") >= F.col("expected")), F.lit(False))
-        kind = (F.when(F.col("alerted_total").isNull() & complete & (F.col("total") < self.minimum),
-                       F.lit("warning"))
-                .when(F.col("alerted_total").isNotNull() & (F.col("total") != F.col("alerted_total")),
-                      F.lit("revision")))
-        alerts = (cand.select("fetched_at", "total", (F.col("total") < self.minimum).alias("below_target"),
-                              kind.alias("kind"))
-                  .where(F.col("kind").isNotNull())
-                  .withColumn("batch_id", F.lit(batch_id)))
-        alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
-
-
-def start_run_volume_stream(spark: SparkSession, landing_dir: str, tables_dir: str, out_dir: str,
-                            checkpoint_dir: str, minimum: int = 500,
-                            files_per_trigger: int | None = None, lateness: str = DEFAULT_LATENESS):
-    """Running totals of distinct kept records per run, alerting as runs
-    complete below ``minimum``."""
-    records = distinct_records(landed_stream(spark, landing_dir, files_per_trigger), lateness)
-    kept = kept_in(records, page_decisions(spark, tables_dir))
-    totals = kept.groupBy("fetched_at").count()
-    return (totals.writeStream.outputMode("update")
-            .foreachBatch(RunVolumeAlerter(spark, tables_dir, out_dir, minimum))
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
-
-
-def final_run_volume(spark: SparkSession, tables_dir: str, out_dir: str, minimum: int = 500) -> DataFrame:
-    """The latest total per logged run (0 when nothing landed), flagged."""
-    totals = _latest(spark, f"{out_dir}/totals")
-    runs = tables.search_runs(spark, tables_dir).select("fetched_at").distinct()
-    if totals is None:
-        latest = runs.withColumn("total", F.lit(0).cast("bigint"))
-    else:
-        latest = (totals.groupBy("fetched_at").agg(F.max_by("total", "batch_id").alias("total")))
-        latest = runs.join(latest, "fetched_at", "left").select(
-            "fetched_at", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
-    return latest.withColumn("below_target", F.col("total") < minimum)
+            kept = kept_in(landed, page_decisions(self.spark, self.tables_dir, finished=True))
+            counted = runs.join(kept.select("fetched_at", *RECORD_KEYS).distinct()
+                                .groupBy("fetched_at").agg(F.count(F.lit(1)).alias("n")), "fetched_at", "left")
+        total = F.coalesce("n", F.lit(0))
+        return counted.select("fetched_at", total.alias("total"), (total < self.minimum).alias("below_target"))
+
+    def _expected(self) -> DataFrame:
+        """Records each run will keep by its page log, for settled runs."""
+        decisions = page_decisions(self.spark, self.tables_dir)
+        pages = (tables.result_pages(self.spark, self.tables_dir)
+                 .groupBy(*paging.BATCH_KEYS, "page").agg(F.max("n_results").alias("n")))
+        sizes = kept_in(pages, decisions).groupBy(*paging.BATCH_KEYS).agg(F.sum("n").alias("n"))
+        return (tables.search_runs(self.spark, self.tables_dir).select(*paging.BATCH_KEYS).distinct()
+                .join(decisions, paging.BATCH_KEYS, "left").join(sizes, paging.BATCH_KEYS, "left")
+                .groupBy("fetched_at")
+                .agg(F.sum(F.coalesce("n", F.lit(0))).alias("expected"),
+                     F.bool_and(F.col("failed").isNotNull()).alias("settled"))
+                .where("settled").drop("settled"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.select("fetched_at", "query", *RECORD_KEYS)
+         .write.mode("overwrite").parquet(f"{self.out_dir}/keys/batch_id={batch_id}"))
+        now = self.totals().join(self._expected(), "fetched_at", "left")
+        told = _stored(self.spark, f"{self.out_dir}/alerts")
+        if told is None:
+            now = now.withColumn("told", F.lit(None).cast("long"))
+        else:
+            now = now.join(told.where(F.col("batch_id") < batch_id).groupBy("fetched_at")
+                           .agg(F.max_by("total", "batch_id").alias("told")), "fetched_at", "left")
+        kind = (F.when(F.col("told").isNull() & F.col("below_target") & (F.col("total") >= F.col("expected")), "warning")
+                .when(F.col("told") != F.col("total"), "revision"))
+        (now.select("fetched_at", "total", "below_target", kind.alias("kind")).where("kind is not null")
+         .write.mode("overwrite").parquet(f"{self.out_dir}/alerts/batch_id={batch_id}"))
+
+    def alerts(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out_dir}/alerts").select("fetched_at", "total", "below_target", "kind")
 
 
+def start_run_volume_stream(volume: RunVolume, landing_dir: str, checkpoint_dir: str,
+                            files_per_trigger: int | None = None) -> StreamingQuery:
+    return _start(landed_stream(volume.spark, landing_dir, files_per_trigger), volume, checkpoint_dir)
