@@ -147,7 +147,7 @@ def within(a: bytes, b: bytes, most: int) -> bool:
 
 def _verify(most: int):
     def verify(batches):
-        for batch in slices(batches, "x", 1 << 20):
+        for batch in slices(batches, "x"):
             alike = [within(x, y, most) for x, y in zip(*(batch.column(c).to_pylist() for c in ("x", "y")), strict=True)]
             yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
     return verify

@@ -103,7 +103,7 @@ def _sign(n: int, percent: int, most: int = 1 << 20):
 
     def sign(batches):
         held = []
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 19):
             ids = batch.column("id").to_numpy()
             code, first = shingle_sets(batch.column("text"), n)
             size = np.diff(first)
@@ -162,7 +162,7 @@ def _may_match(percent: int):
 
 def _similar(n: int, percent: int):
     def check(batches):
-        for batch in slices(batches, "x", 2 << 20):
+        for batch in slices(batches, "x"):
             sets = [shingle_sets(batch.column(c), n) for c in ("x", "y")]
             alike = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):

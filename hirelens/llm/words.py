@@ -94,7 +94,7 @@ def runs(code: np.ndarray, k: int, seed: int = 1) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most_bytes`` of ``column``, or a
     single longer text, which bounds the memory of vectorised steps."""
     for batch in batches:
