@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .graph import connected_components
 
 PRIME = 2147483647  # 2^31 - 1, modulus of the universal hash family
 
@@ -84,28 +85,71 @@ def jaccard(a, b):
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def _shingled(docs: DataFrame, id_col: str, text_col: str, shingle_size: int) -> DataFrame:
+    """(id, h, fp) of documents with words: shingle hashes and their fingerprint."""
+    return (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+            .select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col), shingle_size).alias("h"))
+            .where(F.size("h") > 0)
+            .withColumn("h", F.array_sort("h"))
+            .withColumn("fp", F.xxhash64("h")))
+
+
+def _buckets(distinct_sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """(fp, band, bucket) of every distinct shingle set."""
+    sig = distinct_sets.select("fp", minhash_signature(F.col("h"), bands * rows).alias("sig"))
+    return sig.select("fp", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda j: F.xxhash64(F.slice("sig", j * rows + 1, rows)))).alias("band", "bucket"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "id", text_col: str = "text",
+                          min_similarity: float = 0.8, shingle_size: int = 5,
+                          bands: int = 12, rows: int = 6) -> DataFrame:
+    """(group_id, id) of documents that have a near-duplicate; a group is named by
+    its smallest id.
+
+    Members of a bucket are compared with one of them, its head, not with each
+    other.  Those unlike the head stay and get a new head, until every bucket is
+    empty, so work and output grow with the documents, not with their pairs.
+    """
+    sets = cut_lineage(_shingled(docs, id_col, text_col, shingle_size))
+    distinct_sets = cut_lineage(sets.groupBy("fp", "h").agg(F.min("id").alias("node")))
+    bodies = distinct_sets.select("fp", "h")
+    heads = distinct_sets.select(F.col("fp").alias("head"), F.col("h").alias("head_h"))
+    left = cut_lineage(_buckets(distinct_sets, bands, rows))
+    links = distinct_sets.select("fp", F.col("fp").alias("token"))
+    while True:
+        # Heads differ from band to band, so no one text decides for all bands.
+        head = left.groupBy("band", "bucket").agg(F.min_by("fp", F.xxhash64("fp", "band")).alias("head"))
+        pairs = left.join(head, ["band", "bucket"]).where(F.col("fp") != F.col("head"))
+        compared = cut_lineage(pairs.join(bodies, "fp").join(heads, "head")
+                               .select("fp", "band", "bucket", "head",
+                                       (jaccard(F.col("h"), F.col("head_h")) >= min_similarity).alias("similar")))
+        if compared.isEmpty():
+            break
+        links = links.union(compared.where("similar").select("fp", F.col("head").alias("token")))
+        left = compared.where(~F.col("similar")).select("fp", "band", "bucket")
+    nodes = distinct_sets.select("fp", "node")
+    groups = (connected_components(links.join(nodes, "fp").select("node", "token"))
+              .join(nodes, "node").select("fp", F.col("component").alias("group_id")))
+    members = sets.select("fp", "id").join(groups, "fp").select("group_id", "id").distinct()
+    shared = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group_id")
+    return members.join(shared, "group_id").select("group_id", "id")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "id", text_col: str = "text",
                     min_similarity: float = 0.85, shingle_size: int = 5,
                     bands: int = 12, rows: int = 6) -> DataFrame:
     """Pairs (id_a < id_b) of documents whose shingle-set Jaccard similarity
     is at least ``min_similarity``, with that similarity."""
-    spark = docs.sparkSession
-    sets = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-            .select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col), shingle_size).alias("h"))
-            .where(F.size("h") > 0)
-            .withColumn("h", F.array_sort("h"))
-            .withColumn("fp", F.xxhash64("h")))
     # The shingle sets feed three branches below; checkpointing them once to
     # the shared checkpoint folder computes them once and cuts the lineage.
-    sets = cut_lineage(sets)
+    sets = cut_lineage(_shingled(docs, id_col, text_col, shingle_size))
     # One row per distinct shingle set; members keep the mapping back to ids.
     members = sets.select("fp", "h", "id")
     distinct_sets = (sets.groupBy("fp", "h").agg(F.lit(1).alias("_"))
                      .select("fp", "h"))
-    sig = distinct_sets.select("fp", minhash_signature(F.col("h"), bands * rows).alias("sig"))
-    buckets = sig.select("fp", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.xxhash64(F.slice("sig", j * rows + 1, rows)))).alias("band", "bucket"))
+    buckets = _buckets(distinct_sets, bands, rows)
     left = buckets.select(F.col("fp").alias("fp_a"), "band", "bucket")
     right = buckets.select(F.col("fp").alias("fp_b"), "band", "bucket")
     candidates = (left.join(right, ["band", "bucket"])

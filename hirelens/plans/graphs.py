@@ -101,3 +101,12 @@ def near_duplicate_postings(spark: SparkSession, tables_dir: str, min_similarity
     from ..operators.similarity import near_duplicates
     jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path, columns=["id", "description"])
     return near_duplicates(jobs, "id", "description", min_similarity=min_similarity)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str, min_similarity: float = 0.8,
+                          jobs_path: str | None = None) -> DataFrame:
+    """Reposted jobs as groups, one row per posting, so that a much reposted job
+    doesn't multiply into pairs."""
+    from ..operators import similarity
+    jobs = inputs.jobs(spark, tables_dir, jobs_path=jobs_path, columns=["id", "description"])
+    return similarity.near_duplicate_groups(jobs, "id", "description", min_similarity=min_similarity)

@@ -74,7 +74,7 @@ def apply_run(spark: SparkSession, tables_dir: str, state_dir: str, run: str,
         return False
     version = (log[-1][1] + 1) if log else 1
     stored = (spark.read.parquet(f"{state_dir}/versions/{log[-1][1]}/jobs") if log else None)
-    records = inputs.kept(spark, tables_dir).where(F.col("fetched_at") == run)
+    records = inputs.kept(spark, tables_dir, distinct=False, run=run)
     incoming = keyed_survivors(records, as_of)
     merged = merge_state(stored, incoming)
     path = f"{state_dir}/versions/{version}"
@@ -162,7 +162,7 @@ def merge_history_runs(spark: SparkSession, tables_dir: str, history_dir: str,
         if max_runs is not None and n >= max_runs:
             break
         version = (done[-1][1] + 1) if done else 1
-        records = inputs.kept(spark, tables_dir).where(F.col("fetched_at") == run)
+        records = inputs.kept(spark, tables_dir, run=run)
         if done:
             stored = spark.read.parquet(f"{history_dir}/versions/{done[-1][1]}/history")
             merged = history.merge_history(stored, records)
@@ -177,3 +177,9 @@ def merge_history_runs(spark: SparkSession, tables_dir: str, history_dir: str,
         raise FileNotFoundError(f"no run applied under {history_dir}")
     return (spark.read.parquet(f"{history_dir}/versions/{done[-1][1]}/history")
             .select("id", "version", "valid_from", "valid_to", "title", "salary_max_raw"))
+
+
+def job_history_merge(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Merge every run not yet applied into the stored history of titles,
+    descriptions and salaries; return the history after the last run."""
+    return merge_history_runs(spark, tables_dir, history_dir or new_output_dir(spark, "job_history"))

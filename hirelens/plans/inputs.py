@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning, paging, skills
@@ -20,12 +21,15 @@ def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw
 
 
-def kept(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+def kept(spark: SparkSession, tables_dir: str, distinct: bool = True, run: str | None = None) -> DataFrame:
     """Kept records: what finished batches hold, one row per record (repeated
-    landings left in when ``distinct`` is False)."""
-    return paging.kept_records(landed_records(spark, tables_dir),
-                               tables.result_pages(spark, tables_dir),
-                               tables.search_runs(spark, tables_dir), distinct=distinct)
+    landings left in when ``distinct`` is False).  With ``run``, only that run's
+    records; the filter reaches all three scans."""
+    landed = [landed_records(spark, tables_dir), tables.result_pages(spark, tables_dir),
+              tables.search_runs(spark, tables_dir)]
+    if run is not None:
+        landed = [table.where(F.col("fetched_at") == run) for table in landed]
+    return paging.kept_records(*landed, distinct=distinct)
 
 
 def jobs(spark: SparkSession, tables_dir: str, as_of=AS_OF, strict: bool = False,

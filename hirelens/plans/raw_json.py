@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, reports, skills, validation
 from ..operators.storage import read_table, write_table
+from ..session import new_output_dir
 from ..sources import batches
+from . import files, inputs
 
 
 def records_from_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -54,3 +56,27 @@ def publish_from_raw_batches(spark: SparkSession, raw_dir: str, out_dir: str,
         "preview": reports.preview_jobs(written),
         "top_skills": reports.top_skills(pairs, k),
     }
+
+
+def refresh_from_raw_files(spark: SparkSession, tables_dir: str, batch_dir: str | None = None,
+                           out_dir: str | None = None, as_of: str = inputs.AS_OF) -> DataFrame:
+    """Build both tables from a folder of raw batch files (landed from the tables
+    when no folder is given) and report on them.
+
+    One row per (section, rank): the number of jobs under ``total_jobs``, five jobs
+    under ``preview`` and the most asked for skills under ``top_skills``.
+    """
+    if batch_dir is None:
+        batch_dir = new_output_dir(spark, "raw_batches")
+        files.write_landed_batches(spark, tables_dir, batch_dir)
+    run = publish_from_raw_batches(spark, batch_dir, out_dir or new_output_dir(spark, "refresh"), as_of,
+                                   inputs.taxonomy(spark, tables_dir))
+
+    def section(name: str, rows: DataFrame, *order) -> DataFrame:
+        # At most twenty rows, so ranking them in one task is fine.
+        return rows.select(F.lit(name).alias("section"), F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+
+    report = (section("total_jobs", run["n_jobs"].withColumnRenamed("n_jobs", "count"), "count")
+              .unionByName(section("preview", run["preview"], F.col("id").asc_nulls_first()), allowMissingColumns=True)
+              .unionByName(section("top_skills", run["top_skills"], F.col("count").desc(), "skill"), allowMissingColumns=True))
+    return report.select("section", "rank", "count", *reports.PREVIEW_COLUMNS, "skill")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, approx, history, quality, search
+from ..operators import analytics, approx, history, market, paging, quality, search
 from ..operators.skills import explode_job_skills
 from ..sources import tables
 from . import inputs
@@ -278,3 +278,19 @@ def description_only_skills(spark: SparkSession, tables_dir: str,
 def rising_skills(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Skills whose demand grew most in the last four weeks."""
     return analytics.rising_skills(inputs.job_skills(spark, tables_dir, carry=["id", "posted_date"]), as_of)
+
+
+# --- market summaries -----------------------------------------------------
+
+def market_cube(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
+    """Postings by month, country, seniority and skill, with every subtotal."""
+    jobs = _jobs(spark, tables_dir, jobs_path, ["posted_date", "seniority_level", "workplace_countries",
+                                                "workplace_type", "salary_max", "technical_tools"])
+    return market.market_cube(analytics.with_tool_skills(jobs, inputs.taxonomy(spark, tables_dir), "matched_skills"))
+
+
+def time_to_close_curve(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
+    """How fast vacancies close per job title, counting fairly those still open."""
+    outcomes = paging.page_outcomes(tables.result_pages(spark, tables_dir), tables.search_runs(spark, tables_dir))
+    return market.time_to_close_curve(_jobs(spark, tables_dir, jobs_path, ["id", "core_job_title"]),
+                                      inputs.kept(spark, tables_dir, distinct=False), outcomes)
