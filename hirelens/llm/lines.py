@@ -13,11 +13,9 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from .groups import ROWS, combined, similar_groups
 from .tables import kept, read
@@ -164,14 +162,17 @@ def _occurrences(batches):
                                "line": lines.number[use], "id": lines.id[use]})
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
-    def cut(t, numbers):
-        if numbers is None or t is None:
-            return t
-        drop = set(numbers.tolist())
-        return "\n".join(line for i, line in enumerate(t.split("\n")) if i not in drop)
-    return pd.Series([cut(t, g) for t, g in zip(text, gone, strict=True)], dtype=object)
+def _without(text: str):
+    """Drop the lines numbered in ``gone`` from the column ``text``."""
+    def cut(batches):
+        for batch in slices(batches, text):
+            new = []
+            for t, gone in zip(batch.column(text).to_pylist(), batch.column("gone").to_pylist(), strict=True):
+                drop = set(gone or ())
+                new.append("\n".join(x for i, x in enumerate(t.split("\n")) if i not in drop) if drop and t is not None else t)
+            names = [c for c in batch.schema.names if c != "gone"]
+            yield pa.record_batch([pa.array(new, pa.string()) if c == text else batch.column(c) for c in names], names=names)
+    return cut
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int = 6, least_bytes: int = 40) -> DataFrame:
@@ -202,10 +203,13 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int = 6, leas
              .where(F.col("n") > copies))
     gone = (places.join(often, "group").where(F.struct("doc", "tag", "line") != F.col("first"))
             .groupBy("doc", "tag").agg(F.collect_set("line").alias("gone")))
-    return (docs.join(gone, ["doc", "tag"], "left")
-            .select("row", _without("row.text", "gone").alias("new"), F.coalesce(F.size("gone"), F.lit(0)).alias("removed"))
-            .select(*((F.col("new") if c == "text" else F.col("row")[c]).alias(c) for c in names),
-                    F.greatest("removed", F.lit(0)).cast("long").alias("removed_lines")))
+    # Columns travel under plain numbers, as ``docs`` may use any names.
+    carried = {c: f"c{i}" for i, c in enumerate(names)}
+    rows = docs.join(gone, ["doc", "tag"], "left").select(
+        *(F.col("row")[c].alias(k) for c, k in carried.items()),
+        F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("removed_lines"), "gone")
+    return (rows.mapInArrow(_without(carried["text"]), rows.drop("gone").schema)
+            .select(*(F.col(k).alias(c) for c, k in carried.items()), "removed_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

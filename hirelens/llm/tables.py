@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_output_dir
 
+ROW_GROUP_BYTES = 16 << 20
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -18,5 +20,6 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     steps before.  The files stay until the shared folder is cleaned.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    # A row group is held in memory whole, by its writer and by its reader.
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
