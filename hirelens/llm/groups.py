@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import kept
+from .tables import delete, kept
 from .words import whole_runs
 
 ROWS = "key long, id long, head long"
@@ -52,16 +52,18 @@ def components(edges: DataFrame) -> DataFrame:
     """Connected components of (a, b) links as (id, component), the component
     being its smallest id.  Each step takes the smallest label among neighbours
     and follows it to that item's own label, until nothing changes."""
-    both = kept(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "links")
-    labels = kept(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("label")), "labels")
+    made: list[str] = []
+    both = kept(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "links", made)
+    labels = kept(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("label")), "labels", made)
     while True:
         near = (both.join(labels.select(F.col("id").alias("b"), "label"), "b")
                 .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near")))
         step = labels.join(near, "id").select("id", F.col("label").alias("old"), F.least("label", "near").alias("via"))
         step = kept(step.join(labels.select(F.col("id").alias("via"), F.col("label").alias("far")), "via")
-                    .select("id", F.least("via", "far").alias("label"), "old"), "labels")
+                    .select("id", F.least("via", "far").alias("label"), "old"), "labels", made)
         labels = step.select("id", "label")
         if step.where("label < old").isEmpty():
+            delete(edges.sparkSession, made[:-1])
             return labels.withColumnRenamed("label", "component")
 
 
@@ -75,21 +77,22 @@ def similar_groups(rows: DataFrame, describe: Callable[[DataFrame], DataFrame],
     two bodies x and y to the similar (a, b).  Returns (id, component) for linked
     items only.
     """
-    members = kept(rows.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_linked, ROWS), "members")
-    items = kept(describe(members.select("id").union(members.select("head")).distinct()), "items")
+    made: list[str] = []
+    members = kept(rows.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_linked, ROWS), "members", made)
+    items = kept(describe(members.select("id").union(members.select("head")).distinct()), "items", made)
 
     def links(pairs: DataFrame) -> DataFrame:
         x = items.select(F.col("id").alias("a"), F.col("about").alias("p"), F.col("body").alias("x"))
         y = items.select(F.col("id").alias("b"), F.col("about").alias("q"), F.col("body").alias("y"))
         return kept(verify(pairs.join(x, "a").join(y, "b").where(near(F.col("p"), F.col("q")))
-                           .select("a", "b", "x", "y")).distinct(), "similar")
+                           .select("a", "b", "x", "y")).distinct(), "similar", made)
 
     found = links(members.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
     groups = components(found)
     # A key may still span several groups: compare the items outside its first
     # group with the others.  The summaries are checked within the join.
     placed = kept(members.select("key", "id").union(members.select("key", "head")).distinct()
-                  .join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
+                  .join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")), "placed", made)
     split = (placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last"))
              .where("main < last").select("key", "main"))
     left = placed.join(split, "key").join(items.select("id", "about"), "id")
@@ -97,4 +100,7 @@ def similar_groups(rows: DataFrame, describe: Callable[[DataFrame], DataFrame],
     pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.component") != F.col("other.component"))
                      & near(F.col("one.about"), F.col("other.about")))
     more = links(pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct())
-    return groups if more.isEmpty() else components(found.union(more))
+    if not more.isEmpty():
+        groups = components(found.union(more))
+    delete(rows.sparkSession, made)  # the groups are a table of their own
+    return groups

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import kept, read
+from .tables import delete, kept, read
 from .words import mix, slices, words
 
 MOST_PASSES = 3
@@ -95,8 +95,9 @@ def mixed(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",),
                        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name"), F.col("text").alias("_text"))
     names = [*carried, "order_id", "name"]
     types = [*(kinds[c] for c in columns), kinds["doc_id"], "string"]
+    made: list[str] = []
     sized = kept(rows.mapInArrow(_count_words(names), ", ".join(f"{n} {t}" for n, t in zip(names, types, strict=True)) + ", size long")
-                 .withColumn("spread", F.xxhash64("order_id")), "sizes")
+                 .withColumn("spread", F.xxhash64("order_id")), "sizes", made)
     # One row per source; the number of sources is small and does not follow the input.
     found = {r.name[1:] if r.name else None: (r.size, r.n) for r in
              sized.groupBy("name").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
@@ -120,6 +121,7 @@ def mixed(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",),
     placed = kept(sized.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
                   .join(before.select("name", "piece", "offset"), ["name", "piece"]).join(about, "name")
                   .select(*carried, "source_no", "size", "source_size", "target", (F.col("offset") + F.col("within")).alias("start")), "placed")
+    delete(spark, made)
 
     draws, left, taken, rng = [], quota.copy(), np.zeros(len(quota), np.int64), np.random.default_rng(seed)
     shard = 0
