@@ -1,7 +1,10 @@
 """Approximate nearest neighbours by largest inner product.
 
 Vectors are sorted into lists around centroids learned from a bounded sample.  A
-query looks into the lists whose centroids promise most.  Within a list,
+query looks into the lists whose centroids promise most.  How many that takes is
+measured: some queries are compared with every vector, and the lists that hold their
+true neighbours counted.  Vectors without clusters need most of the lists, however
+large the table is.  Within a list,
 vectors are rotated and scanned in blocks of columns: after each block the
 distance so far, scaled up to all columns, is tested against the worst of the best
 ``k`` found, and vectors that are very likely farther are abandoned.  What is left
@@ -87,14 +90,47 @@ def _search(rotation: np.ndarray, longest: float, k: int):
     return search
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 24, list_rows: int = 512,
-            sample_rows: int = 20_000, part_rows: int = 4096, seed: int = 0) -> DataFrame:
+def lists_needed(indexed: DataFrame, queries: DataFrame, middle: np.ndarray, k: int, recall: float, most: int = 256) -> int:
+    """How many lists a query must look into to meet the share ``recall`` of the true
+    ``k`` nearest, found by comparing up to ``most`` queries with all vectors."""
+    some = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).toArrow()
+    if not some.num_rows:
+        return 1
+    asked, q = some["vec_id"].to_numpy(), _matrix(some["embedding"])
+
+    def best(batches):
+        score, place = np.zeros((len(q), 0)), np.zeros((len(q), 0), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = q @ _matrix(batch.column("embedding")).T
+            new[asked[:, None] == batch.column("vec_id").to_numpy()] = -np.inf
+            score = np.hstack([score, new])
+            place = np.hstack([place, np.broadcast_to(batch.column("list").to_numpy(), new.shape)])
+            if score.shape[1] > k:
+                top = np.argpartition(-score, k - 1, axis=1)[:, :k]
+                score, place = np.take_along_axis(score, top, 1), np.take_along_axis(place, top, 1)
+        row = np.repeat(np.arange(len(q)), score.shape[1])
+        yield pa.record_batch([pa.array(row), pa.array(place.ravel()), pa.array(score.ravel())], names=["query", "list", "score"])
+
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    true = (indexed.mapInArrow(best, "query long, list long, score double").where(F.col("score") > float("-inf"))
+            .withColumn("rank", rank).where(F.col("rank") <= k).select("query", "list").toArrow())
+    turn = np.argsort(np.argsort(-(q @ middle.T), axis=1, kind="stable"), axis=1)
+    needed = np.sort(turn[true["query"].to_numpy(), true["list"].to_numpy()]) + 1
+    return int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int | None = None, list_rows: int = 512,
+            sample_rows: int = 20_000, part_rows: int = 4096, seed: int = 0, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest found of each query: (query_id, rank, vec_id, score).
 
     Both tables hold (vec_id long, embedding array<float>) with one width.  Null
     and zero vectors and those with null or non-finite components take no part.  A
     query's own row is no candidate.  Ties go to the smaller vec_id.  The centroids
-    are learned from about ``sample_rows`` vectors; all vectors are indexed.
+    are learned from about ``sample_rows`` vectors; all vectors are indexed.  A query
+    looks into ``probes`` lists, by default 24 or as many as hold the share ``recall`` of
+    the true neighbours.
     """
     usable = F.expr("vec_id is not null and embedding is not null and size(embedding) > 0 "
                     "and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) "
@@ -125,6 +161,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 2
 
     kind = f"list long, vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}"
     indexed = kept(vectors.mapInArrow(assign(1), kind), "lists")
+    if probes is None:
+        probes = max(24, lists_needed(indexed, queries, middle, k, recall))
     # A crowded list is split into parts, and each part gets all its queries.
     parts = indexed.groupBy("list").agg(F.floor(F.count("*") / part_rows).cast("long").alias("last"))
     indexed = indexed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("last") + 1))

@@ -28,3 +28,14 @@ def test_recall_ties_and_odd_vectors(spark):
         hits += len({v for _, v, _ in rows} & set(np.lexsort((np.arange(3000), -score.round(9)))[:10].tolist()))
     assert hits >= 0.9 * 10 * len(found)
     assert nearest(df.limit(0), df.limit(0)).collect() == []
+
+
+def test_recall_without_clusters(spark):
+    x = np.random.default_rng(3).normal(size=(6000, 32)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = nearest(df, df.where("vec_id % 60 = 0"), k=10, list_rows=60).collect()
+    score = x[::60].astype(np.float64) @ x.T
+    score[np.arange(100), np.arange(0, 6000, 60)] = -np.inf
+    true = np.argsort(-score, axis=1)[:, :10]
+    assert len(found) == 1000
+    assert sum(r.vec_id in true[r.query_id // 60] for r in found) >= 900
