@@ -15,24 +15,12 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import run_date
 from .cleaning import as_date
+from .countries import COUNTRY_CODES
 
 DEFAULT_KEYWORDS = ["data analyst", "business analyst", "python developer"]
 DEFAULT_WORKPLACE_TYPES = ["Remote", "Hybrid", "Onsite"]
 DEFAULT_COMMITMENTS = ["Full Time", "Part Time", "Contract", "Internship"]
 
-# ISO 3166-1 alpha-2 codes of the countries a search names by English name.
-COUNTRY_CODES: dict[str, str] = {
-    "Austria": "AT", "Belgium": "BE", "Bulgaria": "BG", "Croatia": "HR", "Cyprus": "CY",
-    "Czechia": "CZ", "Czech Republic": "CZ", "Denmark": "DK", "Estonia": "EE",
-    "Finland": "FI", "France": "FR", "Germany": "DE", "Greece": "GR", "Hungary": "HU",
-    "Iceland": "IS", "Ireland": "IE", "Italy": "IT", "Latvia": "LV", "Liechtenstein": "LI",
-    "Lithuania": "LT", "Luxembourg": "LU", "Malta": "MT", "Netherlands": "NL",
-    "Norway": "NO", "Poland": "PL", "Portugal": "PT", "Romania": "RO", "Slovakia": "SK",
-    "Slovenia": "SI", "Spain": "ES", "Sweden": "SE", "Switzerland": "CH",
-    "United Kingdom": "GB", "United States": "US", "Canada": "CA", "Australia": "AU",
-    "India": "IN", "Singapore": "SG",
-}
-
 
 def in_country(code: str) -> Column:
     return F.coalesce(F.array_contains("workplace_countries", code), F.lit(False))
