@@ -151,15 +151,18 @@ def _verify(most: int):
     return verify
 
 
-def _occurrences(batches):
-    for batch in slices(batches, "text", _SLICE):
-        lines = _Lines(batch.column("text"))
-        data = lines.data.tobytes()
-        use = np.array([i for i, (a, b) in enumerate(zip(lines.start.tolist(), lines.end.tolist(), strict=True))
-                        if not data[a:b].isspace() and a < b], np.int64)
-        of = lines.text[use]
-        yield pa.record_batch({"doc": batch.column("doc").to_numpy()[of], "tag": batch.column("tag").to_numpy()[of],
-                               "line": lines.number[use], "id": lines.id[use]})
+def _occurrences(least_bytes: int):
+    def occurrences(batches):
+        for batch in slices(batches, "text", _SLICE):
+            lines = _Lines(batch.column("text"))
+            data = lines.data.tobytes()
+            use = np.array([i for i, (a, b) in enumerate(zip(lines.start.tolist(), lines.end.tolist(), strict=True))
+                            if not data[a:b].isspace() and a < b], np.int64)
+            of = lines.text[use]
+            yield pa.record_batch({"doc": batch.column("doc").to_numpy()[of], "tag": batch.column("tag").to_numpy()[of],
+                                   "line": lines.number[use], "id": lines.id[use],
+                                   "long": pa.array((lines.end - lines.start)[use] >= least_bytes)})
+    return occurrences
 
 
 def _without(text: str):
@@ -175,13 +178,14 @@ def _without(text: str):
     return cut
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int = 6, least_bytes: int = 40) -> DataFrame:
-    """Documents without the lines that the corpus repeats over and over.
+def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int | None = None, least_bytes: int = 40) -> DataFrame:
+    """Documents without the lines that the corpus repeats.
 
     Lines at most ``edits`` byte edits apart are linked, and links make groups;
     lines shorter than ``least_bytes`` bytes are only grouped with equal ones.
     Of a group found in more than ``copies`` places, only the first place (smallest
-    doc_id, then line) stays.  Blank lines always stay.
+    doc_id, then line) stays.  By default that is one place, but six for lines
+    shorter than ``least_bytes``, which recur by chance.  Blank lines always stay.
 
     Returns all columns of ``docs`` with the new ``text``, and ``removed_lines``;
     a column of that name is replaced.  A null text stays null.  Rows that repeat a
@@ -197,10 +201,12 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int = 6, leas
         lambda ids: (texts.select("text").mapInArrow(_bodies(least_bytes), "id long, about struct<size: long, sketch: array<long>>, body binary")
                      .join(ids, "id", "left_semi").dropDuplicates(["id"])),
         _may_match(edits), lambda pairs: pairs.mapInArrow(_verify(edits), "a long, b long"))
-    places = kept(texts.mapInArrow(_occurrences, "doc long, tag long, line long, id long").join(groups, "id", "left")
-                  .select("doc", "tag", "line", F.coalesce("component", "id").alias("group")), "places")
-    often = (places.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc", "tag", "line")).alias("first"))
-             .where(F.col("n") > copies))
+    places = kept(texts.mapInArrow(_occurrences(least_bytes), "doc long, tag long, line long, id long, long boolean")
+                  .join(groups, "id", "left").select("doc", "tag", "line", "long", F.coalesce("component", "id").alias("group")), "places")
+    most = F.when(F.col("long"), 1).otherwise(6) if copies is None else F.lit(copies)
+    often = (places.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc", "tag", "line")).alias("first"),
+                                         F.bool_or("long").alias("long"))
+             .where(F.col("n") > most).select("group", "first"))
     gone = (places.join(often, "group").where(F.struct("doc", "tag", "line") != F.col("first"))
             .groupBy("doc", "tag").agg(F.collect_set("line").alias("gone")))
     # Columns travel under plain numbers, as ``docs`` may use any names.

@@ -75,3 +75,12 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     out = sorted((str(r.doc_id), r.text) for r in remove_repeated_lines(df, copies=2).collect())
     assert out == [("1", text), ("1", text), ("3", ""), ("4", None), ("None", "")]
     assert remove_repeated_lines(df.limit(0)).collect() == []
+
+
+def test_long_lines_go_from_the_second_place_on(spark):
+    # Invented lines; the third document's differs in one character.
+    long, short = "a passage of some length that three documents share", "Read more"
+    rows = [(1, long), (2, f"one\n{long}"), (3, f"{long[:-1]}d\ntwo")] + [(i, "Yes") for i in range(4, 10)] + [(i, short) for i in range(10, 17)]
+    out = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == (
+        {1: long, 2: "one", 3: "two"} | dict.fromkeys(range(4, 10), "Yes") | {10: short} | dict.fromkeys(range(11, 17), ""))
