@@ -8,10 +8,21 @@ from beside the digest of their own content.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _END = "\r\n"
+_SPACES = "\t\n\f\r\xa0"
+#: Text of named references and of the numbers that do not stand for their own code
+#: point: white space, and those that HTML reads as Windows-1252.  A map is searched
+#: in order, so short names, which are the common ones, come first.
+_REFERENCES = {name: " " if html5[name] in _SPACES else html5[name] for name in sorted(html5, key=lambda x: (len(x), x))}
+_REFERENCES |= {f"#{ord(c)}": " " for c in _SPACES} | {
+    f"#{n}": c for n in range(128, 160) if (c := bytes([n]).decode("cp1252", "ignore"))}
+#: Names that also count without a semicolon, longest first.
+_OPEN = "|".join(sorted((x for x in html5 if x[-1] != ";"), key=len, reverse=True))
 
 
 def _uuid(*parts: Column) -> Column:
@@ -19,16 +30,40 @@ def _uuid(*parts: Column) -> Column:
     return F.regexp_replace(F.md5(F.concat_ws("\n", *parts)), r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
 
 
+def resolved(text: Column) -> Column:
+    """The text with its character references resolved, each once: named, decimal
+    and hexadecimal ones.  Unknown names stay; impossible numbers give U+FFFD."""
+    known = F.str_to_map(F.lit("\1".join(f"{k}\2{v}" for k, v in _REFERENCES.items())), F.lit("\1"), F.lit("\2"))
+
+    def named(piece: Column, pattern: str) -> Column:
+        name = F.regexp_extract(piece, f"^&({pattern})", 1)
+        return F.when(name != "", F.concat(F.try_element_at(known, name), F.substr(piece, F.length(name) + 2)))
+
+    def numbered(piece: Column, pattern: str, base: int) -> Column:
+        # Eight digits after leading zeros are more than any code point has.
+        digits = F.regexp_extract(piece, f"^&#{pattern}", 1)
+        code = F.coalesce(F.conv(F.left(F.ltrim(digits, F.lit("0")), F.lit(8)), base, 10).cast("long"), F.lit(0))
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        # The first four bytes are a byte order mark, which decoding takes away.
+        char = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
+        char = F.coalesce(F.try_element_at(known, F.concat(F.lit("#"), code.cast("string"))), F.when(valid, char), F.lit("\ufffd"))
+        return F.when(digits != "", F.concat(char, F.regexp_replace(piece, f"^&#{pattern};?", "")))
+
+    def one(piece: Column) -> Column:
+        return F.when(piece.startswith("&#"), F.coalesce(numbered(piece, "([0-9]+)", 10), numbered(piece, "[xX]([0-9a-fA-F]+)", 16), piece)).when(
+            piece.startswith("&"), F.coalesce(named(piece, "[a-zA-Z][a-zA-Z0-9]*;"), named(piece, _OPEN), piece)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=&[#a-zA-Z])"), one), "")
+
+
 def plain_text(html: Column) -> Column:
     """Visible text: scripts, styles, comments and tags go, block elements end
-    a line, the common entities are resolved and white space is closed up."""
+    a line, character references are resolved and white space is closed up."""
     text = F.regexp_replace(html, r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->|<head\b.*?</head\s*>", " ")
     text = F.regexp_replace(text, r"\s+", " ")
     text = F.regexp_replace(text, r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|nav|header|footer|pre|blockquote)\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"<[a-zA-Z/!?][^>]*>", "")
-    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(text, r" *\n[ \n]*", "\n"), F.lit(" \n"))
+    return F.trim(F.regexp_replace(resolved(text), r" *\n[ \n]*", "\n"), F.lit(" \n"))
 
 
 def _digest(content: Column) -> Column:

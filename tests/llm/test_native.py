@@ -2,12 +2,13 @@
 
 import datetime as dt
 import hashlib
+import html
 
 from pyspark.sql import functions as F
 
 from hirelens.llm.spots import copies, fingerprint, likeness, signatures
 from hirelens.llm.url_lists import listed
-from hirelens.llm.warc import derived_records
+from hirelens.llm.warc import derived_records, resolved
 
 
 def test_spot_signatures(spark):
@@ -54,3 +55,13 @@ def test_derived_warc_records(spark):
     assert "WARC-Refers-To: <urn:1>" in head and "WARC-Source-Header: Server: s" in head and f"Content-Length: {len(text.content)}" in head
     assert body == text.content + "\r\n\r\n"
     assert made["<urn:2>", "conversion"].content == "" and made["<urn:2>", "conversion"].record
+
+
+def test_character_references(spark):
+    texts = ["&copy; 2020 &middot; caf&eacute; &mdash; &#8364;&#x20AC;&#X1f600;", "&amp;lt; &amp;amp; &#38;copy;", "&copy 2020 &notit; &notin; AT&T a & b &unknown; &",
+             "&#128; &#0; &#xD800; &#99999999999999999999999; &#x110000; &#00065;&#65B &#; &#x;", "&NotEqualTilde;&fjlig;", "", "none"]
+    texts += [f"&{name}" for name in html.entities.html5 if html.entities.html5[name] not in "\t\n\xa0"]
+    out = spark.createDataFrame([(t,) for t in texts], "t string").select("t", resolved(F.col("t")).alias("r")).collect()
+    assert {r.t: r.r for r in out} == {t: html.unescape(t) for t in texts}
+    spaces = spark.createDataFrame([("a&nbsp;b&#160;c&#xA;d&Tab;e&#65279;",)], "t string").select(resolved(F.col("t"))).first()[0]
+    assert spaces == "a b c d e\ufeff"
