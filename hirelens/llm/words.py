@@ -59,13 +59,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]: at[-1]], at - at[0]
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """Cut a text column into words; ``lower`` folds A-Z to a-z first."""
+def words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = _WHITE) -> Words:
+    """Cut a text column into words; ``lower`` folds A-Z to a-z first.  ``gaps`` tells
+    for each byte value whether it lies between words."""
     data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     n = len(data)
-    inside = ~_WHITE[data]
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = at[:-1][at[:-1] < at[1:]]  # texts next to each other share no word
@@ -78,7 +79,8 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     length = np.add.reduceat(inside, start, dtype=np.int64)
     place = np.arange(n - start[0]) - np.repeat(start - start[0], span)
     power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(int(span.max()), _BASE)]), dtype=np.uint64)
-    code = np.add.reduceat(_BYTE_CODE[data[start[0]:]] * power[place], start - start[0])
+    byte_code = np.where(gaps, np.uint64(0), _BYTE_CODE)
+    code = np.add.reduceat(byte_code[data[start[0]:]] * power[place], start - start[0])
     return Words(data, start, start + length, mix(code + length.astype(np.uint64)), np.searchsorted(start, at))
 
 
