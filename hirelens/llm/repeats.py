@@ -82,7 +82,9 @@ def _recurring(batches):
 def _automaton(w, code: np.ndarray, recurring: np.ndarray, phrase: int):
     """An automaton of the shard's phrases whose hash is among ``recurring``."""
     found = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    _, at = np.unique(code, return_index=True)
+    text = np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))
+    whole = np.flatnonzero(text[: len(code)] == text[phrase - 1:])  # hashes run across texts, phrases don't
+    at = whole[np.unique(code[whole], return_index=True)[1]]
     for i in at[np.isin(code[at], recurring)].tolist():
         found.add_word(_plain(w.data[w.start[i]: w.end[i + phrase - 1]]))
     found.make_automaton()

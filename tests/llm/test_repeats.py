@@ -46,5 +46,11 @@ def test_repeated_rows_missing_ids_and_extra_columns(spark):
     assert sorted(r.n_removed for r in out if r.doc_id == 2) in ([0, 30], [0, 30])
 
 
+def test_phrase_first_seen_across_two_texts(spark):
+    rows = [(1, "x"), (2, " ".join(["x"] * 25)), (3, " ".join(["x"] * 25))]
+    found = result(remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)))
+    assert found == brute_force(rows, 20) and [found[d][2] for d in (1, 2, 3)] == [0, 24, 25]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
