@@ -4,12 +4,15 @@ Vectors are sorted into lists around centroids learned from a bounded sample.  A
 query looks into the lists whose centroids promise most.  How many that takes is
 measured: some queries are compared with every vector, and the lists that hold their
 true neighbours counted.  Vectors without clusters need most of the lists, however
-large the table is.  Within a list,
-vectors are rotated and scanned in blocks of columns: after each block the
-distance so far, scaled up to all columns, is tested against the worst of the best
-``k`` found, and vectors that are very likely farther are abandoned.  What is left
-is scored exactly on the original vectors.  Inner product becomes distance by one
-more column that lifts all vectors to the same length.
+large the table is.
+
+Within a list, vectors are rotated and scanned in blocks of columns, for all of its
+queries at once: after each block the distance so far, scaled up to all columns, is tested
+against the ``k``-th best found, and vectors that are very likely farther are abandoned.
+What is left is scored exactly on the original vectors.  A query first looks into its few
+most promising lists; its ``k``-th best score there is the bound for the others, which
+send on only what beats it.  Inner product becomes distance by one more column that lifts
+all vectors to the same length.
 """
 
 from __future__ import annotations
@@ -47,45 +50,51 @@ def centroids(sample: np.ndarray, lists: int, seed: int = 0, turns: int = 12) ->
     return middle
 
 
-def scan(rotated: np.ndarray, query: np.ndarray, k: int, block: int = 16, doubt: float = 2.1) -> np.ndarray:
-    """Rows that may be among the ``k`` nearest to ``query``.  ``doubt`` is the
-    tests' threshold in standard deviations; more keeps more rows."""
-    n, width = rotated.shape
-    rows = np.arange(n)
-    if n <= k:
-        return rows
-    first = rotated[:, :block] - query[:block]
-    near = np.einsum("ij,ij->i", first, first)
-    best = np.argpartition(near, k - 1)[:k]
-    rest = rotated[best, block:] - query[block:]
-    worst = (near[best] + np.einsum("ij,ij->i", rest, rest)).max()
-    for at in range(block, width, block):
-        keep = near * width / at <= worst * (1 + doubt / np.sqrt(at)) ** 2
-        keep &= near <= worst * (1 + 1e-9)
-        rows, near = rows[keep], near[keep]
-        part = rotated[rows, at: at + block] - query[at: at + block]
-        near = near + np.einsum("ij,ij->i", part, part)
-    return rows[near <= worst * (1 + 1e-9)]
-
-
-def _search(rotation: np.ndarray, longest: float, k: int):
+def scan(rotated: np.ndarray, aims: np.ndarray, worst: np.ndarray, k: int, block: int = 16, doubt: float = 2.1) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (aim, row) that may be among the aim's ``k`` nearest and within its squared
+    distance ``worst``.  ``doubt`` is the tests' threshold in standard deviations; more
+    keeps more pairs."""
+    width = rotated.shape[1]
+    asked, rows = np.arange(len(aims)), np.arange(len(rotated))
+    near = np.zeros((len(aims), len(rotated)))
+    for at in range(0, width, block):
+        a, x = aims[asked, at: at + block], rotated[rows, at: at + block]
+        near += (a**2).sum(1)[:, None] + (x**2).sum(1) - 2 * (a @ x.T)
+        if not at and len(rotated) > k and np.isinf(worst).any():
+            best = np.argpartition(near, k - 1, axis=1)[:, :k]
+            worst = np.minimum(worst, ((rotated[best] - aims[:, None]) ** 2).sum(2).max(1))
+        seen = min(at + block, width)
+        limit = worst[asked] * (min(1.0, (1 + doubt / np.sqrt(seen)) ** 2 * seen / width) if seen < width else 1.0)
+        keep = near <= limit[:, None] + 1e-9 * (a**2).sum(1).max(initial=0)
+        near[~keep] = np.inf
+        q, r = keep.any(1), keep.any(0)
+        if not (q.all() and r.all()):
+            near, asked, rows = near[q][:, r], asked[q], rows[r]
+    q, r = np.nonzero(near < np.inf)
+    return asked[q], rows[r]
+
+
+def _search(rotation: np.ndarray, longest: float, k: int, at_once: int = 256):
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if vectors.num_rows and queries.num_rows:
             x, q = _matrix(vectors["embedding"]), _matrix(queries["embedding"])
-            ids, asked = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-            order = np.argsort(ids, kind="stable")
-            x, ids = x[order], ids[order]
+            ids, asked, bound = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy(), queries["bound"].to_numpy()
             lift = np.sqrt(np.maximum(0, longest**2 - (x**2).sum(1)))
             turned = np.column_stack([x, lift]) @ rotation
             # Queries are scaled to the same length; this keeps their order of nearness.
             aims = np.column_stack([_unit(q) * longest, np.zeros(len(q))]) @ rotation
-            for i in range(len(q)):
-                rows = scan(turned, aims[i], k + 1)
-                rows = rows[ids[rows] != asked[i]]
-                score = (x[rows] * q[i]).sum(1)
-                top = np.lexsort((ids[rows], -score))[:k]
-                out.append((np.full(len(top), asked[i]), ids[rows][top], score[top]))
+            worst = 2 * longest**2 - 2 * longest * bound / np.linalg.norm(q, axis=1)
+            for at in range(0, len(q), at_once):
+                i, row = scan(turned, aims[at: at + at_once], worst[at: at + at_once], k + 1)
+                i += at
+                score = (x[row] * q[i]).sum(1)
+                good = (ids[row] != asked[i]) & (score >= bound[i])
+                i, row, score = i[good], row[good], score[good]
+                order = np.lexsort((ids[row], -score, i))
+                i, row, score = i[order], row[order], score[order]
+                top = np.arange(len(i)) - np.searchsorted(i, i) < k
+                out.append((asked[i][top], ids[row][top], score[top]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
     return search
 
@@ -122,7 +131,7 @@ def lists_needed(indexed: DataFrame, queries: DataFrame, middle: np.ndarray, k:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int | None = None, list_rows: int = 512,
-            sample_rows: int = 20_000, part_rows: int = 4096, seed: int = 0, recall: float = 0.95) -> DataFrame:
+            sample_rows: int = 20_000, part_rows: int = 4096, seed: int = 0, recall: float = 0.95, promising: int = 3) -> DataFrame:
     """The ``k`` nearest found of each query: (query_id, rank, vec_id, score).
 
     Both tables hold (vec_id long, embedding array<float>) with one width.  Null
@@ -130,14 +139,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int | N
     query's own row is no candidate.  Ties go to the smaller vec_id.  The centroids
     are learned from about ``sample_rows`` vectors; all vectors are indexed.  A query
     looks into ``probes`` lists, by default 24 or as many as hold the share ``recall`` of
-    the true neighbours.
+    the true neighbours, and takes its bound from the first ``promising`` of them.  Rows
+    that repeat a vec_id are candidates of their own; as queries they are asked once.
     """
     usable = F.expr("vec_id is not null and embedding is not null and size(embedding) > 0 "
                     "and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) "
                     "and exists(embedding, x -> x != 0)")
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "embedding").where(F.coalesce(usable, F.lit(False)))
-    queries = queries.select("vec_id", "embedding").where(F.coalesce(usable, F.lit(False)))
+    queries = queries.select("vec_id", "embedding").where(F.coalesce(usable, F.lit(False))).dropDuplicates(["vec_id"])
     length = F.sqrt(F.expr("aggregate(embedding, double(0), (s, x) -> s + double(x) * double(x))"))
     n, width, longest = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).first()
     if not n:
@@ -148,30 +158,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int | N
                        max(1, min(n // list_rows, sample_rows // 20)), seed)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(width + 1, width + 1)))[0]
 
-    def assign(count: int):
+    def assign(first: int, last: int):
         def lists(batches):
             for batch in batches:
                 if not batch.num_rows:
                     continue
-                near = np.argsort(-(_matrix(batch.column("embedding")) @ middle.T), axis=1, kind="stable")[:, :count]
+                near = np.argsort(-(_matrix(batch.column("embedding")) @ middle.T), axis=1, kind="stable")[:, first:last]
                 row = np.repeat(np.arange(batch.num_rows), near.shape[1])
                 yield pa.record_batch([pa.array(near.ravel()), *(batch.column(c).take(pa.array(row)) for c in ("vec_id", "embedding"))],
                                       names=["list", "vec_id", "embedding"])
         return lists
 
     kind = f"list long, vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}"
-    indexed = kept(vectors.mapInArrow(assign(1), kind), "lists")
+    indexed = kept(vectors.mapInArrow(assign(0, 1), kind), "lists")
     if probes is None:
         probes = max(24, lists_needed(indexed, queries, middle, k, recall))
     # A crowded list is split into parts, and each part gets all its queries.
     parts = indexed.groupBy("list").agg(F.floor(F.count("*") / part_rows).cast("long").alias("last"))
-    indexed = indexed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("last") + 1))
-    asked = (queries.mapInArrow(assign(probes), kind).join(parts, "list")
-             .select("list", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("part"), F.col("vec_id").alias("query_id"), "embedding"))
-    found = (indexed.select("list", "part", "vec_id", "embedding").groupBy("list", "part")
-             .cogroup(asked.groupBy("list", "part")).applyInArrow(_search(rotation, longest, k), SCHEMA))
+    indexed = (indexed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("last") + 1))
+               .select("list", "part", "vec_id", "embedding"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def searched(first: int, last: int, bounds: DataFrame | None) -> DataFrame:
+        asked = queries.mapInArrow(assign(first, last), kind).withColumnRenamed("vec_id", "query_id")
+        asked = asked.join(bounds, "query_id", "left") if bounds else asked.withColumn("bound", F.lit(None))
+        asked = (asked.join(parts, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("part"), "query_id", "embedding",
+                                                  F.coalesce("bound", F.lit(float("-inf"))).alias("bound")))
+        found = indexed.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInArrow(_search(rotation, longest, k), SCHEMA)
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    found = kept(searched(0, promising, None), "found")
+    if probes > promising:
+        bounds = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+        found = found.union(searched(promising, probes, bounds)).withColumn("rank", rank).where(F.col("rank") <= k)
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
