@@ -30,11 +30,15 @@ def _uuid(*parts: Column) -> Column:
     return F.regexp_replace(F.md5(F.concat_ws("\n", *parts)), r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
 
 
-def resolved(text: Column) -> Column:
+def resolved(text: Column, attribute: bool = False) -> Column:
     """The text with its character references resolved, each once: named, decimal
-    and hexadecimal ones.  Unknown names stay; impossible numbers give U+FFFD."""
+    and hexadecimal ones.  Unknown names stay; impossible numbers give U+FFFD.  In an
+    ``attribute``, a name without a semicolon stays before ``=``, a letter or a digit, as
+    in ``?a=1&copy=2``."""
     known = F.str_to_map(F.lit("\1".join(f"{k}\2{v}" for k, v in _REFERENCES.items())), F.lit("\1"), F.lit("\2"))
 
+    open_ = f"(?:{_OPEN})(?![=a-zA-Z0-9])" if attribute else _OPEN
+
     def named(piece: Column, pattern: str) -> Column:
         name = F.regexp_extract(piece, f"^&({pattern})", 1)
         return F.when(name != "", F.concat(F.try_element_at(known, name), F.substr(piece, F.length(name) + 2)))
@@ -51,7 +55,7 @@ def resolved(text: Column) -> Column:
 
     def one(piece: Column) -> Column:
         return F.when(piece.startswith("&#"), F.coalesce(numbered(piece, "([0-9]+)", 10), numbered(piece, "[xX]([0-9a-fA-F]+)", 16), piece)).when(
-            piece.startswith("&"), F.coalesce(named(piece, "[a-zA-Z][a-zA-Z0-9]*;"), named(piece, _OPEN), piece)).otherwise(piece)
+            piece.startswith("&"), F.coalesce(named(piece, "[a-zA-Z][a-zA-Z0-9]*;"), named(piece, open_), piece)).otherwise(piece)
 
     return F.array_join(F.transform(F.split(text, "(?=&[#a-zA-Z])"), one), "")
 
@@ -72,25 +76,28 @@ def _digest(content: Column) -> Column:
 
 def derived_records(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of (record_id, target_uri, date, http_headers,
-    payload) responses, all strings.
+    payload) responses, all strings.  A column ``payload_digest`` may hold the digest that
+    the response itself names; where it is missing or null, the SHA-256 is taken.
 
     Returns two rows for each response: record_type, record_id, refers_to,
     target_uri, date, source_headers, source_digest, content_type, content,
     content_digest and ``record``, the whole record as WARC/1.1 text.  A null payload
-    counts as empty; headers whose value is null are left out of ``record``.
+    counts as empty; headers whose value is null are left out of ``record``.  Responses
+    that repeat give records that repeat, with equal ids.  An empty table gives no rows.
     """
     html = F.coalesce("payload", F.lit(""))
     title = F.trim(F.regexp_replace(F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title", 1), r"\s+", " "))
     language = F.regexp_extract(html, r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z-]+)", 1)
     links = F.regexp_extract_all(html, F.lit(r"(?i)<a\b[^>]*?\bhref\s*=\s*[\"']([^\"'\r\n]*)"), F.lit(1))
-    fields = F.concat(F.lit("title: "), title, F.lit(_END), F.lit("language: "), language, F.lit(_END),
-                      F.array_join(F.transform(links, lambda x: F.concat(F.lit("outlink: "), x, F.lit(_END))), ""))
+    outlinks = F.array_join(F.transform(links, lambda x: F.concat(F.lit("outlink: "), x, F.lit(_END))), "")
+    fields = F.concat(F.lit("title: "), resolved(title), F.lit(_END), F.lit("language: "), language, F.lit(_END), resolved(outlinks, attribute=True))
+    own = F.coalesce("payload_digest", _digest(html)) if "payload_digest" in responses.columns else _digest(html)
     both = F.array(
         F.struct(F.lit("metadata").alias("record_type"), F.lit("application/warc-fields").alias("content_type"), fields.alias("content")),
         F.struct(F.lit("conversion").alias("record_type"), F.lit("text/plain; charset=utf-8").alias("content_type"),
                  plain_text(html).alias("content")))
     out = (responses.select(F.col("record_id").alias("refers_to"), "target_uri", "date", F.col("http_headers").alias("source_headers"),
-                            _digest(html).alias("source_digest"), F.explode(both).alias("made"))
+                            own.alias("source_digest"), F.explode(both).alias("made"))
            .select("*", "made.*").drop("made")
            .withColumn("record_id", _uuid(F.col("record_type"), F.col("refers_to"), F.col("target_uri"), F.col("date"), F.col("source_digest")))
            .withColumn("content_digest", _digest(F.col("content"))))

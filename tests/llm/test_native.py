@@ -65,3 +65,14 @@ def test_character_references(spark):
     assert {r.t: r.r for r in out} == {t: html.unescape(t) for t in texts}
     spaces = spark.createDataFrame([("a&nbsp;b&#160;c&#xA;d&Tab;e&#65279;",)], "t string").select(resolved(F.col("t"))).first()[0]
     assert spaces == "a b c d e\ufeff"
+
+
+def test_metadata_resolves_references_and_keeps_the_named_digest(spark):
+    html = '<html lang="en"><head><title>Q &amp; A&eacute;</title></head><a href="/s?a=1&amp;b=2">x</a><a href="/s?a=1&copy=2&lt">y</a></html>'
+    rows = [("<r1>", "http://example.org/", "2025-01-01", None, html, "sha1:ABC"), ("<r2>", None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "record_id string, target_uri string, date string, http_headers string, payload string, payload_digest string")
+    out = {r.refers_to: r for r in derived_records(df).where("record_type = 'metadata'").collect()}
+    assert out["<r1>"].content == "title: Q & Aé\r\nlanguage: en\r\noutlink: /s?a=1&b=2\r\noutlink: /s?a=1&copy=2<\r\n"
+    assert out["<r1>"].source_digest == "sha1:ABC" and "WARC-Source-Digest: sha1:ABC" in out["<r1>"].record
+    assert out["<r2>"].source_digest.startswith("sha256:")
+    assert derived_records(df.limit(0)).collect() == []
