@@ -174,6 +174,17 @@ def identify(docs: DataFrame, model: Model, columns: tuple[str, ...] = ("doc_id"
     return docs.mapInArrow(run, schema)
 
 
+def familiar(size: str, most_bits: float = 6.5, spare: int = 64) -> Column:
+    """Whether a text that :func:`identify` has named is in that language at all.
+
+    Text in a learned language takes two to four bits a byte; in other languages, or as
+    random letters, it takes about as many as it has, or more.  ``most_bits`` is the limit,
+    ``size`` the column with the text's bytes.  ``spare`` bits are free, so that a few
+    odd words aren't enough to reject a short text.
+    """
+    return F.coalesce((F.col("bits_per_byte") - most_bits) * F.col(size) <= spare, F.lit(False))
+
+
 def held_out() -> Column:
     """Whether a document is kept from learning: a quarter, by its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
