@@ -11,8 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import analytics, approx, history, market, paging, quality, search
+from ..functions.matching import tools_text
+from ..operators import analytics, approx, history, learning, market, paging, premium, quality, search, skills
 from ..operators.skills import explode_job_skills
 from ..sources import tables
 from . import inputs
@@ -294,3 +296,19 @@ def time_to_close_curve(spark: SparkSession, tables_dir: str, jobs_path: str | N
     outcomes = paging.page_outcomes(tables.result_pages(spark, tables_dir), tables.search_runs(spark, tables_dir))
     return market.time_to_close_curve(_jobs(spark, tables_dir, jobs_path, ["id", "core_job_title"]),
                                       inputs.kept(spark, tables_dir, distinct=False), outcomes)
+
+
+def skill_salary_premium(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
+    """What each skill adds to the salary when title, seniority, currency and the other
+    skills are equal."""
+    jobs = _jobs(spark, tables_dir, jobs_path, ["technical_tools", "core_job_title", "seniority_level", "salary_max", "salary_currency"])
+    matched = skills.matched_skills(tools_text("technical_tools"), inputs.taxonomy(spark, tables_dir))
+    return premium.skill_premiums(jobs.where("salary_max > 0").select(
+        matched.alias("skills"), F.col("core_job_title").alias("title"), F.col("seniority_level").alias("seniority"),
+        F.col("salary_currency").alias("currency"), F.col("salary_max").alias("salary")))
+
+
+def skill_learning_path(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
+    """In which order to learn skills so that each next one opens the most postings."""
+    return learning.learning_path(skills.match_tool_skills(_jobs(spark, tables_dir, jobs_path, ["id", "technical_tools"]),
+                                                           inputs.taxonomy(spark, tables_dir)))
