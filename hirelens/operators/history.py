@@ -161,44 +161,28 @@ def _fingerprint():
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in TRACKED])), 256)
 
 
-def history_state(records: DataFrame) -> DataFrame:
-    """The type-2 history of ``records`` with the fingerprint of each
-    version's tracked values (needed to merge later runs)."""
-    tv = tracked_values(records).withColumn("fp", _fingerprint())
-    w = Window.partitionBy("id").orderBy(*ORDER)
-    starts = (tv.withColumn("is_start", F.coalesce(F.col("fp") != F.lag("fp").over(w), F.lit(True)))
-              .where("is_start"))
-    v = Window.partitionBy("id").orderBy(*ORDER)
-    return starts.select(
-        "id", F.row_number().over(v).cast("int").alias("version"),
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(v).alias("valid_to"), "title", "salary_max_raw", "fp")
-
+def started_versions(stored: DataFrame | None, records: DataFrame) -> DataFrame:
+    """The versions that the records of a newer run start: (id, version, valid_from,
+    title, salary_max_raw, fp).
 
-def merge_history(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge the records of newer runs into a stored history.
-
-    Per id, the stored open version (valid_to NULL) is compared with the new
-    records in order: it stays open while the tracked values are unchanged and
-    is closed (valid_to = the first changed record's run) when they change;
-    each further change opens a new version.  Closed versions are untouched.
+    Per id, the last stored version is compared with the new records in order: it goes on
+    while the tracked values stay the same.  ``fp`` is the fingerprint of these values.
+    ``stored`` holds the versions started before; only those of the run's ids are looked at.
     """
-    open_v = stored.where(F.col("valid_to").isNull()).select(
-        "id", F.col("version").alias("open_version"), F.col("fp").alias("open_fp"))
     tv = tracked_values(records).withColumn("fp", _fingerprint())
+    if stored is None:
+        last = tv.select("id", F.lit(0).alias("last"), F.lit(None).cast("string").alias("last_fp")).limit(0)
+    else:
+        last = (stored.join(tv.select("id"), "id", "left_semi").groupBy("id").agg(F.max(F.struct("version", "fp")).alias("v"))
+                .select("id", F.col("v.version").alias("last"), F.col("v.fp").alias("last_fp")))
     w = Window.partitionBy("id").orderBy(*ORDER)
-    new = (tv.join(open_v, "id", "left")
-           .withColumn("prev_fp", F.coalesce(F.lag("fp").over(w), F.col("open_fp")))
-           .withColumn("is_start", F.coalesce(F.col("fp") != F.col("prev_fp"), F.lit(True)))
-           .where("is_start"))
-    v = Window.partitionBy("id").orderBy(*ORDER)
-    new_versions = new.select(
-        "id", (F.coalesce("open_version", F.lit(0)) + F.row_number().over(v)).cast("int").alias("version"),
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(v).alias("valid_to"), "title", "salary_max_raw", "fp")
-    closes = (new_versions.groupBy("id").agg(F.min("valid_from").alias("closed_at")))
-    updated = (stored.join(closes, "id", "left")
-               .withColumn("valid_to", F.when(F.col("valid_to").isNull(), F.col("closed_at"))
-                           .otherwise(F.col("valid_to")))
-               .drop("closed_at"))
-    return updated.unionByName(new_versions)
+    before = F.coalesce(F.lag("fp").over(w), F.col("last_fp"))
+    new = tv.join(last, "id", "left").withColumn("starts", F.coalesce(F.col("fp") != before, F.lit(True))).where("starts")
+    return new.select("id", (F.coalesce("last", F.lit(0)) + F.row_number().over(w)).cast("int").alias("version"),
+                      F.col("fetched_at").alias("valid_from"), "title", "salary_max_raw", "fp")
+
+
+def with_ends(versions: DataFrame) -> DataFrame:
+    """The type-2 history: each version is valid until the next one of its id starts."""
+    end = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
+    return versions.select("id", "version", "valid_from", end.alias("valid_to"), "title", "salary_max_raw")

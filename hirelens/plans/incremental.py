@@ -1,182 +1,76 @@
-"""Incremental maintenance of the ``jobs`` and ``job_skills`` tables.
-
-Runs (``fetched_at`` values) are merged one at a time, in ascending order, into
-a stored state instead of rebuilding from all landed records.  The state holds,
-per posting id, the surviving record's order key (fetched_at, query, page,
-pos) beside its cleaned ``jobs`` columns, so a merge only compares keys: a new
-record replaces the stored one when its key is smaller.  Because the survivor
-is a minimum, merging is idempotent, and the table after any prefix of runs
-equals a full rebuild over those runs.
-
-Layout under ``state_dir``::
-
-    versions/<n>/jobs          state after the n-th applied run (Parquet)
-    versions/<n>/job_skills    job_skills of that state
-    applied/                   run log: one row per applied run, with the
-                               version holding its result
-
-Each increment writes a new version and only then appends its log row, so a
-stop at any point leaves the last logged version intact; a restart resumes at
-the first run not in the log, and a logged run is never applied twice.
+"""Incremental maintenance of the ``jobs``, ``job_skills`` and history tables.
+
+Runs (``fetched_at`` values) or landing days are merged one at a time into a stored
+state instead of rebuilding from all landed records.  A step writes only what it changed
+(:mod:`.jobs_store`).  A posting's surviving record is the smallest by (fetched_at, query,
+page, pos), so the table after any prefix of steps equals a full rebuild over them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from ..operators import cleaning, skills
+from ..operators import history
 from ..session import new_output_dir
 from ..sources import tables
 from . import inputs
 from .inputs import AS_OF
+from .jobs_store import JobsStore, StepLog
 
-KEY = cleaning.SURVIVOR_ORDER
-LOG_SCHEMA = T.StructType([
-    T.StructField("fetched_at", T.StringType()),
-    T.StructField("version", T.IntegerType()),
-    T.StructField("changed_ids", T.LongType()),
-])
-
-
-def applied_runs(spark: SparkSession, state_dir: str) -> list[tuple[str, int]]:
-    """(run, version) of every applied run, in version order (a small log)."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{state_dir}/applied")
-        return [(r["fetched_at"], r["version"]) for r in log.orderBy("version").collect()]
-    except AnalysisException:
-        return []
-
-
-def keyed_survivors(records: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Per id, the first of ``records``: its order key ``k`` and jobs columns."""
-    surv = cleaning.choose_survivors(cleaning.flatten_postings(records, keep=KEY))
-    return surv.select(F.struct(*KEY).alias("k"), *cleaning.jobs_columns(as_of))
-
-
-def merge_state(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Keep, per id, the row with the smallest key among stored and incoming."""
-    both = incoming if stored is None else stored.unionByName(incoming)
-    cols = [c for c in both.columns if c not in ("id", "k")]
-    return (both.groupBy("id")
-            .agg(F.min(F.struct("k", F.struct(*cols).alias("r"))).alias("m"))
-            .select("id", F.col("m.k").alias("k"), *[F.col(f"m.r.{c}").alias(c) for c in cols])
-            .select("k", *cleaning.JOBS_COLUMNS))
-
-
-def apply_run(spark: SparkSession, tables_dir: str, state_dir: str, run: str,
-              as_of=AS_OF) -> bool:
-    """Merge one run into the state; False when it was already applied."""
-    log = applied_runs(spark, state_dir)
-    if run in {r for r, _ in log}:
-        return False
-    version = (log[-1][1] + 1) if log else 1
-    stored = (spark.read.parquet(f"{state_dir}/versions/{log[-1][1]}/jobs") if log else None)
-    records = inputs.kept(spark, tables_dir, distinct=False, run=run)
-    incoming = keyed_survivors(records, as_of)
-    merged = merge_state(stored, incoming)
-    path = f"{state_dir}/versions/{version}"
-    merged.write.mode("overwrite").parquet(f"{path}/jobs")
-    new_state = spark.read.parquet(f"{path}/jobs")
-
-    # job_skills: keep the rows of unchanged ids, re-tag the changed ones.
-    taxonomy = inputs.taxonomy(spark, tables_dir)
-    if stored is None:
-        changed = new_state.select("id", "k")
-        pairs = skills.explode_job_skills(new_state, taxonomy)
-    else:
-        changed = new_state.select("id", "k").exceptAll(stored.select("id", "k"))
-        old_pairs = spark.read.parquet(f"{state_dir}/versions/{log[-1][1]}/job_skills")
-        kept_pairs = old_pairs.join(changed.select("id"), old_pairs["id"].eqNullSafe(changed["id"]),
-                                    "left_anti")
-        fresh = skills.explode_job_skills(
-            new_state.join(changed.select("id"), new_state["id"].eqNullSafe(changed["id"]), "left_semi"),
-            taxonomy)
-        pairs = kept_pairs.unionByName(fresh)
-    pairs.write.mode("overwrite").parquet(f"{path}/job_skills")
-    n_changed = changed.count()
-    (spark.createDataFrame([(run, version, n_changed)], LOG_SCHEMA)
-     .write.mode("append").parquet(f"{state_dir}/applied"))
-    return True
+
+def jobs_store(spark: SparkSession, tables_dir: str, state_dir: str, as_of=AS_OF) -> JobsStore:
+    return JobsStore(spark, state_dir, inputs.taxonomy(spark, tables_dir), as_of)
 
 
 def pending_runs(spark: SparkSession, tables_dir: str, state_dir: str) -> list[str]:
-    """Runs with kept records that are not yet applied, ascending (a small
-    list: one entry per run)."""
-    done = {r for r, _ in applied_runs(spark, state_dir)}
-    runs = [r["fetched_at"] for r in
-            tables.search_runs(spark, tables_dir).select("fetched_at").distinct()
-            .orderBy("fetched_at").collect()]
-    return [r for r in runs if r not in done]
-
-
-def upsert_runs(spark: SparkSession, tables_dir: str, state_dir: str, as_of=AS_OF,
-                max_runs: int | None = None) -> int:
-    """Apply pending runs in ascending order (at most ``max_runs``); returns
-    how many were applied."""
-    n = 0
-    for run in pending_runs(spark, tables_dir, state_dir):
-        if max_runs is not None and n >= max_runs:
-            break
-        if apply_run(spark, tables_dir, state_dir, run, as_of):
-            n += 1
-    return n
-
-
-def current_jobs(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The jobs table of the last applied version."""
-    log = applied_runs(spark, state_dir)
-    if not log:
-        raise FileNotFoundError(f"no run applied under {state_dir}")
-    return spark.read.parquet(f"{state_dir}/versions/{log[-1][1]}/jobs").select(*cleaning.JOBS_COLUMNS)
-
-
-def current_job_skills(spark: SparkSession, state_dir: str) -> DataFrame:
-    log = applied_runs(spark, state_dir)
-    if not log:
-        raise FileNotFoundError(f"no run applied under {state_dir}")
-    return spark.read.parquet(f"{state_dir}/versions/{log[-1][1]}/job_skills")
-
-
-def upsert_jobs_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                            as_of=AS_OF) -> DataFrame:
-    """Merge every run, one at a time, into the stored jobs table; return the
-    table after the last run."""
+    """Logged runs that are not yet applied, ascending (a small list: one entry per run)."""
+    done = {s.name for s in StepLog(spark, state_dir).steps()}
+    runs = tables.search_runs(spark, tables_dir).select("fetched_at").distinct().orderBy("fetched_at").collect()
+    return [r.fetched_at for r in runs if r.fetched_at not in done]
+
+
+def upsert_runs(spark: SparkSession, tables_dir: str, state_dir: str, as_of=AS_OF, max_runs: int | None = None) -> int:
+    """Apply pending runs in ascending order (at most ``max_runs``); returns how many
+    were applied."""
+    store = jobs_store(spark, tables_dir, state_dir, as_of)
+    return sum(store.merge(run, inputs.kept(spark, tables_dir, distinct=False, run=run))
+               for run in pending_runs(spark, tables_dir, state_dir)[:max_runs])
+
+
+def upsert_jobs_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None, as_of=AS_OF) -> DataFrame:
+    """Merge every run, one at a time, into the stored jobs table; return the table
+    after the last run."""
     state_dir = state_dir or new_output_dir(spark, "jobs_state")
     upsert_runs(spark, tables_dir, state_dir, as_of)
-    return current_jobs(spark, state_dir)
-
-
-def merge_history_runs(spark: SparkSession, tables_dir: str, history_dir: str,
-                       max_runs: int | None = None) -> DataFrame:
-    """Apply pending runs, ascending, to the stored type-2 history under
-    ``history_dir`` (versioned like the jobs state, with its own run log);
-    returns the history after the last applied run."""
-    from ..operators import history
-    done = applied_runs(spark, history_dir)
-    runs = [r for r in pending_runs(spark, tables_dir, history_dir)]
-    n = 0
-    for run in runs:
-        if max_runs is not None and n >= max_runs:
-            break
-        version = (done[-1][1] + 1) if done else 1
-        records = inputs.kept(spark, tables_dir, run=run)
-        if done:
-            stored = spark.read.parquet(f"{history_dir}/versions/{done[-1][1]}/history")
-            merged = history.merge_history(stored, records)
-        else:
-            merged = history.history_state(records)
-        merged.write.mode("overwrite").parquet(f"{history_dir}/versions/{version}/history")
-        (spark.createDataFrame([(run, version, None)], LOG_SCHEMA)
-         .write.mode("append").parquet(f"{history_dir}/applied"))
-        done = applied_runs(spark, history_dir)
-        n += 1
-    if not done:
+    return jobs_store(spark, tables_dir, state_dir, as_of).jobs()
+
+
+def jobs_change_feed(spark: SparkSession, tables_dir: str, state_dir: str | None = None, as_of=AS_OF) -> DataFrame:
+    """What each landing day (UTC) added to or changed in the jobs table: landing_day,
+    change and the posting's row of that day.  Days already stored are not applied again."""
+    store = jobs_store(spark, tables_dir, state_dir or new_output_dir(spark, "jobs_changes"), as_of)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    for r in tables.raw_postings(spark, tables_dir).select(day.alias("day")).distinct().orderBy("day").collect():  # one for each day
+        store.merge(str(r.day), inputs.kept(spark, tables_dir, distinct=False, landed_on=r.day))
+    return store.changes().withColumnRenamed("name", "landing_day").withColumn("landing_day", F.to_date("landing_day"))
+
+
+def merge_history_runs(spark: SparkSession, tables_dir: str, history_dir: str, max_runs: int | None = None) -> DataFrame:
+    """Apply pending runs, ascending, to the stored type-2 history under ``history_dir``,
+    each of which adds only the versions that it starts; returns the whole history."""
+    log = StepLog(spark, history_dir)
+    for run in pending_runs(spark, tables_dir, history_dir)[:max_runs]:
+        steps, folder = log.steps(), uuid.uuid4().hex
+        stored = log.read(steps, "versions") if steps else None
+        history.started_versions(stored, inputs.kept(spark, tables_dir, run=run)).write.parquet(f"{log.folder(folder)}/versions")
+        log.add(run, len(steps) + 1, folder, spark.read.parquet(f"{log.folder(folder)}/versions").count())
+    steps = log.steps()
+    if not steps:
         raise FileNotFoundError(f"no run applied under {history_dir}")
-    return (spark.read.parquet(f"{history_dir}/versions/{done[-1][1]}/history")
-            .select("id", "version", "valid_from", "valid_to", "title", "salary_max_raw"))
+    return history.with_ends(log.read(steps, "versions"))
 
 
 def job_history_merge(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from ..operators import cleaning, paging, skills, validation
+from ..operators import cleaning, paging, reports, skills, validation
 from ..plans import inputs
-from ..plans.incremental import keyed_survivors, merge_state
+from ..plans.jobs_store import JobsStore, first_of, keyed_survivors
+from ..session import cut_lineage
 from ..sources import schema, tables
 
 RECORD_KEYS = paging.RECORD_KEYS
@@ -81,75 +82,60 @@ class JobsTable:
     """The streamed jobs table under ``out_dir``, and the ``foreachBatch`` sink
     that feeds it.
 
-    ``records/`` and ``quarantine/`` hold what each micro-batch landed.  Every
-    ``compact_every`` batches the waiting records of settled searches are folded
-    into a new version of the table (``versions/upto=<batch id>``), the others
-    go to ``held/``, and ``skill_counts/`` gets the counts of that version.  Reads
-    add the records that landed since.  Survivors are a minimum per id, so
-    folding a record twice changes nothing.  Older versions stay in place.
+    Each micro-batch merges the records of settled searches into a store of changes
+    (``jobs/``), passes the others on in ``held/``, and appends the problems of malformed
+    ones to ``quarantine/`` and the skill counts it changed to ``skill_counts/``.  So a batch
+    costs its own size and that of the held records.  Survivors are a minimum per id:
+    a replayed batch merges its records again, which changes nothing.  Reads add the
+    held records whose searches have been settled since.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, as_of: str = inputs.AS_OF,
-                 compact_every: int = 20):
-        self.spark, self.tables_dir, self.out_dir = spark, tables_dir, out_dir
-        self.as_of, self.compact_every = as_of, compact_every
+    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, as_of: str = inputs.AS_OF):
+        self.spark, self.tables_dir, self.out_dir, self.as_of = spark, tables_dir, out_dir, as_of
+        self.store = JobsStore(spark, f"{out_dir}/jobs", inputs.taxonomy(spark, tables_dir), as_of)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{self.out_dir}/records/batch_id={batch_id}")
-        landed = self.spark.read.schema(schema.RAW_POSTINGS).parquet(f"{self.out_dir}/records/batch_id={batch_id}")
-        (validation.validate_records(landed)
+        waiting = batch.select(*RAW_COLUMNS).persist()
+        (validation.validate_records(waiting)
          .write.mode("overwrite").parquet(f"{self.out_dir}/quarantine/batch_id={batch_id}"))
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def _version(self) -> int:
-        return _last(_stored(self.spark, f"{self.out_dir}/compactions"), "upto")
+        records = waiting
+        if batch_id:
+            records = waiting.unionByName(self.spark.read.schema(schema.RAW_POSTINGS).parquet(f"{self.out_dir}/held/batch_id={batch_id - 1}"))
+        # Taken once: a search that is settled meanwhile must not fall between merging and holding.
+        decisions = cut_lineage(page_decisions(self.spark, self.tables_dir))
+        self.store.merge(f"batch {batch_id}, step {len(self.store.log.steps()) + 1}", kept_in(records, decisions))
+        (records.join(decisions, paging.BATCH_KEYS, "left_anti").select(*RAW_COLUMNS)
+         .write.mode("overwrite").parquet(f"{self.out_dir}/held/batch_id={batch_id}"))
+        self._tell_counts(batch_id)
+        waiting.unpersist()
+        _log(self.spark, f"{self.out_dir}/batches", "batch_id", batch_id)
 
-    def _waiting(self, version: int) -> DataFrame | None:
-        """Landed records that no version holds yet."""
-        landed = _stored(self.spark, f"{self.out_dir}/records")
-        if landed is None:
-            return None
-        landed = landed.where(F.col("batch_id") > version).select(*RAW_COLUMNS)
-        if version < 0:
-            return landed
-        return landed.unionByName(self.spark.read.parquet(f"{self.out_dir}/held/upto={version}"))
-
-    def _merged(self, version: int, waiting: DataFrame, decisions: DataFrame) -> DataFrame:
-        stored = self.spark.read.parquet(f"{self.out_dir}/versions/upto={version}") if version >= 0 else None
-        return merge_state(stored, keyed_survivors(kept_in(waiting, decisions), self.as_of))
-
-    def compact(self, batch_id: int) -> None:
-        """Fold all records up to ``batch_id``, the latest batch, into a new version."""
-        version = self._version()
-        if version >= batch_id:
-            return  # a replayed batch
-        waiting, decisions = self._waiting(version), page_decisions(self.spark, self.tables_dir)
-        new = f"{self.out_dir}/versions/upto={batch_id}"
-        self._merged(version, waiting, decisions).write.mode("overwrite").parquet(new)
-        (waiting.join(decisions, paging.BATCH_KEYS, "left_anti").select(*RAW_COLUMNS)
-         .write.mode("overwrite").parquet(f"{self.out_dir}/held/upto={batch_id}"))
-        (self._count_skills(self.spark.read.parquet(new))
-         .write.mode("overwrite").parquet(f"{self.out_dir}/skill_counts/upto={batch_id}"))
-        # Written last: a version without this row doesn't count.
-        _log(self.spark, f"{self.out_dir}/compactions", "upto", batch_id)
+    def _tell_counts(self, batch_id: int) -> None:
+        """Append the skills whose count differs from what was told before this batch."""
+        now, told = self.store.skill_counts(), _stored(self.spark, f"{self.out_dir}/skill_counts")
+        if told is not None:
+            last = (told.where(F.col("batch_id") < batch_id).groupBy("skill").agg(F.max_by("count", "batch_id").alias("told")))
+            now = (now.join(last, "skill", "full").select("skill", F.coalesce("count", F.lit(0)).alias("count"), "told")
+                   .where(~F.col("count").eqNullSafe(F.col("told"))).drop("told"))
+        now.write.mode("overwrite").parquet(f"{self.out_dir}/skill_counts/batch_id={batch_id}")
 
     def jobs(self, finished: bool = False) -> DataFrame:
         """The jobs table as of now, with the page log as it stands now."""
-        version = self._version()
-        waiting = self._waiting(version)
-        if waiting is None:
+        last = _last(_stored(self.spark, f"{self.out_dir}/batches"))
+        if last < 0:
             raise FileNotFoundError(f"no records landed under {self.out_dir}")
-        decisions = page_decisions(self.spark, self.tables_dir, finished)
-        return self._merged(version, waiting, decisions).select(*cleaning.JOBS_COLUMNS)
-
-    def _count_skills(self, jobs: DataFrame) -> DataFrame:
-        pairs = skills.explode_job_skills(jobs, inputs.taxonomy(self.spark, self.tables_dir), carry=["id"])
-        return pairs.groupBy("skill").agg(F.count(F.lit(1)).alias("count"))
+        held = self.spark.read.schema(schema.RAW_POSTINGS).parquet(f"{self.out_dir}/held/batch_id={last}")
+        settled = keyed_survivors(kept_in(held, page_decisions(self.spark, self.tables_dir, finished)), self.as_of)
+        return first_of(self.store.keyed().unionByName(settled)).select(*cleaning.JOBS_COLUMNS)
 
     def skill_counts(self, finished: bool = False) -> DataFrame:
         """Postings per skill of :meth:`jobs`."""
-        return self._count_skills(self.jobs(finished))
+        return reports.count_by_skill(skills.explode_job_skills(self.jobs(finished), self.store.taxonomy, carry=["id"]))
+
+    def told_skill_counts(self) -> DataFrame:
+        """The counts as last appended, one row for each skill that a posting asks for."""
+        return (self.spark.read.parquet(f"{self.out_dir}/skill_counts").groupBy("skill")
+                .agg(F.max_by("count", "batch_id").alias("count")).where("count > 0"))
 
     def quarantine(self) -> DataFrame:
         """Problems of malformed records, each once however often it landed."""

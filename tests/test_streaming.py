@@ -53,9 +53,8 @@ def ids(df):
     return sorted(r.id for r in df.collect())
 
 
-@pytest.mark.parametrize("compact_every", [1, 100])
-def test_records_wait_for_their_page_log(spark, landing, compact_every):
-    table = ingest.JobsTable(spark, landing.tables, landing.out, compact_every=compact_every)
+def test_records_wait_for_their_page_log(spark, landing):
+    table = ingest.JobsTable(spark, landing.tables, landing.out)
     landing.log((RUN, 40))
     landing.land((RUN, 0, "a0", []), (RUN, 1, "a1", []))
     ingest.start_jobs_stream(table, *landing.dirs).awaitTermination()
@@ -68,16 +67,16 @@ def test_records_wait_for_their_page_log(spark, landing, compact_every):
     assert ids(table.jobs()) == ["a0", "a1", "a2"]
 
 
-@pytest.mark.parametrize("compact_every", [1, 100])
-def test_skill_counts_fall_when_a_late_record_replaces_the_survivor(spark, landing, compact_every):
-    table = ingest.JobsTable(spark, landing.tables, landing.out, compact_every=compact_every)
+def test_skill_counts_fall_when_a_late_record_replaces_the_survivor(spark, landing):
+    table = ingest.JobsTable(spark, landing.tables, landing.out)
     landing.log((RUN, 1), (LATER, 1))
     landing.land((LATER, 0, "a", ["Python"]))
     ingest.start_jobs_stream(table, *landing.dirs).awaitTermination()
     assert [tuple(r) for r in table.skill_counts().collect()] == [("python", 1)]
+    assert [tuple(r) for r in table.told_skill_counts().collect()] == [("python", 1)]  # told with the batch
     landing.land((RUN, 0, "a", []))
     ingest.start_jobs_stream(table, *landing.dirs).awaitTermination()
-    assert table.skill_counts().collect() == []
+    assert table.skill_counts().collect() == table.told_skill_counts().collect() == []
 
 
 def test_postings_are_announced_once_and_released_by_the_page_log(spark, landing):
