@@ -25,7 +25,7 @@ def records_from_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Unnested posting records of every batch file under ``raw_dir``, with
     the batch's run and query; the element index orders records within a
     batch (``page`` is 0 for all)."""
-    rows = batches.unnest_batches(batches.read_batches(spark, raw_dir))
+    rows = batches.read_postings(spark, raw_dir)
     return rows.withColumn("page", F.lit(0)).withColumn(
         "batch_name", batches.batch_name(F.col("fetched_at"), F.col("query")))
 
