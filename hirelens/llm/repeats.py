@@ -211,7 +211,7 @@ def _cut_batch(batch: pa.RecordBatch, spots: pa.Table, window: int) -> pa.Record
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, phrase: int = 5,
-                             shard_bytes: int = 16 << 20) -> DataFrame:
+                             shard_bytes: int = 8 << 20) -> DataFrame:
     """Documents without the passages that occur earlier in the corpus.
 
     Takes ``doc_id`` (long) and ``text``; other columns are not looked at.
