@@ -96,8 +96,12 @@ def _shingled(docs: DataFrame, id_col: str, text_col: str, shingle_size: int) ->
 
 def _buckets(distinct_sets: DataFrame, bands: int, rows: int) -> DataFrame:
     """(fp, band, bucket) of every distinct shingle set."""
-    sig = distinct_sets.select("fp", minhash_signature(F.col("h"), bands * rows).alias("sig"))
-    return sig.select("fp", F.posexplode(F.transform(
+    return _banded(distinct_sets.select("fp", minhash_signature(F.col("h"), bands * rows).alias("sig")), bands, rows)
+
+
+def _banded(signed: DataFrame, bands: int, rows: int) -> DataFrame:
+    """(fp, band, bucket) from (fp, sig): one bucket for each band of a signature."""
+    return signed.select("fp", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.xxhash64(F.slice("sig", j * rows + 1, rows)))).alias("band", "bucket"))
 
@@ -108,30 +112,44 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "id", text_col: str = "
     """(group_id, id) of documents that have a near-duplicate; a group is named by
     its smallest id.
 
-    Members of a bucket are compared with one of them, its head, not with each
-    other.  Those unlike the head stay and get a new head, until every bucket is
-    empty, so work and output grow with the documents, not with their pairs.
+    Each text is first compared with one text of each of its buckets, and the links join
+    them to groups.  Only where a bucket still spans several groups are texts of different
+    groups compared, after a test of their sizes and signatures within the join.  So copies
+    are never compared with each other in pairs, and the number of steps is fixed.
     """
     sets = cut_lineage(_shingled(docs, id_col, text_col, shingle_size))
     distinct_sets = cut_lineage(sets.groupBy("fp", "h").agg(F.min("id").alias("node")))
+    signed = cut_lineage(distinct_sets.select("fp", "node", F.size("h").alias("n"), minhash_signature(F.col("h"), bands * rows).alias("sig")))
+    buckets = cut_lineage(_banded(signed, bands, rows))
     bodies = distinct_sets.select("fp", "h")
-    heads = distinct_sets.select(F.col("fp").alias("head"), F.col("h").alias("head_h"))
-    left = cut_lineage(_buckets(distinct_sets, bands, rows))
-    links = distinct_sets.select("fp", F.col("fp").alias("token"))
-    while True:
-        # Heads differ from band to band, so no one text decides for all bands.
-        head = left.groupBy("band", "bucket").agg(F.min_by("fp", F.xxhash64("fp", "band")).alias("head"))
-        pairs = left.join(head, ["band", "bucket"]).where(F.col("fp") != F.col("head"))
-        compared = cut_lineage(pairs.join(bodies, "fp").join(heads, "head")
-                               .select("fp", "band", "bucket", "head",
-                                       (jaccard(F.col("h"), F.col("head_h")) >= min_similarity).alias("similar")))
-        if compared.isEmpty():
-            break
-        links = links.union(compared.where("similar").select("fp", F.col("head").alias("token")))
-        left = compared.where(~F.col("similar")).select("fp", "band", "bucket")
+    other_bodies = distinct_sets.select(F.col("fp").alias("other"), F.col("h").alias("other_h"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(pairs.distinct().join(bodies, "fp").join(other_bodies, "other")
+                           .where(jaccard(F.col("h"), F.col("other_h")) >= min_similarity).select("fp", F.col("other").alias("token")))
+
+    def grouped(links: DataFrame) -> DataFrame:
+        """(node, component) of all texts, each linked with itself at least."""
+        own = signed.select("fp", F.col("fp").alias("token"))
+        return connected_components(own.union(links).join(signed.select("fp", "node"), "fp").select("node", "token"))
+
+    # Heads differ from band to band, so no one text decides for all bands.
+    head = buckets.groupBy("band", "bucket").agg(F.min_by("fp", F.xxhash64("fp", "band")).alias("other"))
+    links = similar(buckets.join(head, ["band", "bucket"]).where("fp != other").select("fp", "other"))
+    placed = cut_lineage(buckets.join(signed, "fp").join(grouped(links), "node").select("band", "bucket", "fp", "n", "sig", "component"))
+    split = (placed.groupBy("band", "bucket").agg(F.min("component").alias("main"), F.max("component").alias("last"))
+             .where("main < last").select("band", "bucket", "main"))
+    spread = placed.join(split, ["band", "bucket"])
+    one, two = spread.where("component != main").alias("one"), spread.alias("two")
+    # Of very similar texts, nearly all signature values agree; a sixth may differ by chance.
+    agree = F.size(F.filter(F.zip_with("one.sig", "two.sig", lambda x, y: x == y), lambda same: same))
+    across = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.bucket") == F.col("two.bucket"))
+                      & (F.col("one.component") != F.col("two.component"))
+                      & (F.least("one.n", "two.n") >= F.greatest("one.n", "two.n") * min_similarity)
+                      & (agree >= bands * rows * (min_similarity - 1 / 6)))
+    links = links.union(similar(across.select(F.least("one.fp", "two.fp").alias("fp"), F.greatest("one.fp", "two.fp").alias("other"))))
     nodes = distinct_sets.select("fp", "node")
-    groups = (connected_components(links.join(nodes, "fp").select("node", "token"))
-              .join(nodes, "node").select("fp", F.col("component").alias("group_id")))
+    groups = (grouped(links).join(nodes, "node").select("fp", F.col("component").alias("group_id")))
     members = sets.select("fp", "id").join(groups, "fp").select("group_id", "id").distinct()
     shared = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group_id")
     return members.join(shared, "group_id").select("group_id", "id")
