@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.matching import tools_text
-from ..operators import analytics, approx, history, learning, market, paging, premium, quality, search, skills
+from ..operators import (analytics, approx, breaks, bundles, history, learning, market, paging, premium, quality, search, skills,
+                         spelling, suggestions)
 from ..operators.skills import explode_job_skills
+from ..session import cut_lineage
 from ..sources import tables
 from . import inputs
 from .inputs import AS_OF
@@ -312,3 +314,31 @@ def skill_learning_path(spark: SparkSession, tables_dir: str, jobs_path: str | N
     """In which order to learn skills so that each next one opens the most postings."""
     return learning.learning_path(skills.match_tool_skills(_jobs(spark, tables_dir, jobs_path, ["id", "technical_tools"]),
                                                            inputs.taxonomy(spark, tables_dir)))
+
+
+def skill_bundles(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
+    """Which sets of skills, of any size, employers ask for together, each in its fullest form."""
+    return bundles.skill_bundles(skills.match_tool_skills(_jobs(spark, tables_dir, jobs_path, ["id", "technical_tools"]),
+                                                          inputs.taxonomy(spark, tables_dir)))
+
+
+def skill_demand_breaks(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
+    """In which weeks the demand for a skill moved to a new level, and the levels."""
+    jobs = _jobs(spark, tables_dir, jobs_path, ["posted_date", "technical_tools"])
+    return breaks.demand_levels(analytics.with_tool_skills(jobs, inputs.taxonomy(spark, tables_dir), "matched_skills"))
+
+
+# --- search box and taxonomy upkeep ---------------------------------------
+
+def keyword_suggestions(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
+    """For anything typed into a search box, the ten most frequent job titles that begin with it."""
+    return suggestions.completions(_jobs(spark, tables_dir, jobs_path, ["title"]), "title")
+
+
+def misspelt_tool_skills(spark: SparkSession, tables_dir: str, jobs_path: str | None = None) -> DataFrame:
+    """Tools the taxonomy misses only because they are spelt slightly differently, with the
+    skills they may mean."""
+    tools = cut_lineage(unmatched_tools(spark, tables_dir, jobs_path))
+    known = skills.skill_taxonomy(tables.skill_terms(spark, tables_dir))
+    return (spelling.close_spellings(tools, known, "tool", "skill").join(tools, "tool")
+            .select("tool", "skill", "edits", "n_postings"))
