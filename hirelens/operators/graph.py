@@ -49,88 +49,40 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
 
 
-def _pagerank_local(edge_rows, node_names, damping, tolerance, max_iterations):
-    import numpy as np
-    index = {v: i for i, v in enumerate(node_names)}
-    n = len(node_names)
-    src = np.array([index[r[0]] for r in edge_rows], dtype=np.int64)
-    dst = np.array([index[r[1]] for r in edge_rows], dtype=np.int64)
-    w = np.array([float(r[2]) for r in edge_rows])
-    out_w = np.bincount(src, weights=w, minlength=n)
-    p = w / out_w[src] if len(w) else w
-    dangling = out_w == 0
-    rank = np.full(n, 1.0 / n)
-    for _ in range(max_iterations):
-        spread = np.bincount(dst, weights=rank[src] * p, minlength=n)
-        new = (1.0 - damping) / n + damping * (spread + rank[dangling].sum() / n)
-        delta = np.abs(new - rank).sum()
-        rank = new
-        if delta < tolerance:
-            break
-    return [(v, float(rank[i])) for v, i in index.items()]
-
-
 def pagerank(edges: DataFrame, nodes: DataFrame | None = None, damping: float = 0.85,
-             tolerance: float = 1e-10, max_iterations: int = 1000,
-             local_edge_limit: int = 200_000, check_every: int = 10) -> DataFrame:
+             tolerance: float = 1e-10, steps_per_job: int = 5) -> DataFrame:
     """Weighted PageRank over directed (src, dst, weight) edges.
 
     rank(v) = (1 - d)/N + d * (sum over u -> v of rank(u) w(u,v)/W(u)
     + dangling/N), where W(u) is u's total out-weight and ``dangling`` the
     rank held by nodes without out-edges, spread evenly.  Starts from 1/N
-    and stops when the summed absolute change is below ``tolerance``.
+    and stops when the summed absolute change is below ``tolerance``; each step
+    shrinks that change by ``damping`` at least, so the end is always reached.
     Returns (node, rank); ranks sum to 1.
 
-    A graph whose edge count is at most ``local_edge_limit`` (checked with a
-    count first; a skill graph is bounded by the square of the taxonomy size)
-    is iterated in one NumPy loop.  Larger graphs iterate as Spark jobs,
-    ``check_every`` steps per job, with a checkpoint and a convergence test
-    between jobs; extra steps past convergence only move ranks closer to the
-    fixed point.
+    Steps run as Spark jobs, ``steps_per_job`` at a time, with a checkpoint and a
+    convergence test between jobs; extra steps only move ranks closer to the fixed point.
     """
-    spark = edges.sparkSession
     edges = _cut(edges.select("src", "dst", "weight"))
     if nodes is None:
         nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-    nodes = nodes.select("node").distinct()
-    if edges.count() <= local_edge_limit:
-        names = [r["node"] for r in nodes.collect()]
-        if not names:
-            return spark.createDataFrame([], "node string, rank double")
-        ranked = _pagerank_local(edges.collect(), names, damping, tolerance, max_iterations)
-        return spark.createDataFrame(ranked, "node string, rank double")
-
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
     norm = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
+    nodes = _cut(nodes.select("node").distinct().join(out_w, F.col("node") == F.col("src"), "left")
+                 .select("node", F.col("src").isNotNull().alias("has_out")))
     n = nodes.count()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    state = _cut(nodes.join(has_out, "node", "left")
-                 .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                         F.lit(1.0 / n).alias("rank")))
-    any_dangling = state.where(~F.col("has_out")).limit(1).count() > 0
-    done = 0
-    while done < max_iterations:
-        start = state
-        for _ in range(check_every):
-            if any_dangling:
-                dangling = state.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
-            else:
-                dangling = 0.0
-            contrib = (norm.join(state.select(F.col("node").alias("src"), "rank"), "src")
-                       .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-            base = (1.0 - damping) / n + damping * dangling / n
-            state = (state.join(contrib, state["node"] == contrib["dst"], "left")
-                     .select("node", "has_out",
-                             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                             F.col("rank").alias("prev")))
-            last_prev = state.select("node", "prev")
-            state = state.select("node", "has_out", "rank")
-            done += 1
-        state = _cut(state.join(last_prev, "node"))
-        delta = state.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).collect()[0][0]
-        state = state.select("node", "has_out", "rank")
-        if delta < tolerance or start is state:
-            break
+    any_dangling = not nodes.where(~F.col("has_out")).isEmpty()
+    state = nodes.withColumn("rank", F.lit(1.0) / n if n else F.lit(0.0))
+    change = 1.0 if n else 0.0
+    while change >= tolerance:
+        for _ in range(1 if any_dangling else steps_per_job):
+            dangling = state.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] if any_dangling else 0.0
+            received = (norm.join(state.select(F.col("node").alias("src"), "rank"), "src")
+                        .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("received")))
+            rank = F.lit((1.0 - damping + damping * dangling) / n) + damping * F.coalesce("received", F.lit(0.0))
+            state = state.join(received, "node", "left").select("node", "has_out", rank.alias("rank"), F.col("rank").alias("before"))
+        state = _cut(state)
+        change = state.agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0]
     return state.select("node", "rank")
 
 

@@ -50,7 +50,7 @@ def _brute_pagerank(edges, nodes, d=0.85):
     return {v: r[i] for v, i in idx.items()}
 
 
-def test_pagerank_local_and_distributed_agree_with_brute_force(spark):
+def test_pagerank_agrees_with_brute_force(spark):
     rnd = random.Random(3)
     nodes = [f"n{i}" for i in range(12)]
     edges = []
@@ -61,11 +61,15 @@ def test_pagerank_local_and_distributed_agree_with_brute_force(spark):
     edges.append(("n10", "n11", 1.0))  # n11 has no out-edge: its rank is spread evenly
     df = spark.createDataFrame(edges, "src string, dst string, weight double")
     want = _brute_pagerank(edges, sorted({e[0] for e in edges} | {e[1] for e in edges}))
-    local = {r.node: r.rank for r in graph.pagerank(df).collect()}
-    dist = {r.node: r.rank for r in graph.pagerank(df, local_edge_limit=0).collect()}
-    for v, r in want.items():
-        assert abs(local[v] - r) < 1e-9 and abs(dist[v] - r) < 1e-9
-    assert abs(sum(local.values()) - 1) < 1e-9
+    got = {r.node: r.rank for r in graph.pagerank(df).collect()}
+    assert got.keys() == want.keys() and all(abs(got[v] - r) < 1e-9 for v, r in want.items())
+    assert abs(sum(got.values()) - 1) < 1e-9
+    # Without it every node has an out-edge, and several steps run in one job.
+    edges = [e for e in edges if e[0] != "n10"]
+    want = _brute_pagerank(edges, sorted({e[0] for e in edges}))
+    got = {r.node: r.rank for r in graph.pagerank(spark.createDataFrame(edges, "src string, dst string, weight double")).collect()}
+    assert got.keys() == want.keys() and all(abs(got[v] - r) < 1e-9 for v, r in want.items())
+    assert graph.pagerank(df.limit(0)).collect() == []
 
 
 def test_two_stacks_are_two_communities(spark):
