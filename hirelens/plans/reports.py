@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.matching import tools_text
-from ..operators import (analytics, approx, breaks, bundles, history, learning, market, paging, premium, quality, search, skills,
-                         spelling, suggestions)
+from ..operators import (analytics, approx, breaks, bundles, cleaning, history, learning, market, paging, premium, quality, search, sections,
+                         skills, spelling, suggestions)
 from ..operators.skills import explode_job_skills
 from ..session import cut_lineage
 from ..sources import tables
@@ -342,3 +342,10 @@ def misspelt_tool_skills(spark: SparkSession, tables_dir: str, jobs_path: str |
     known = skills.skill_taxonomy(tables.skill_terms(spark, tables_dir))
     return (spelling.close_spellings(tools, known, "tool", "skill").join(tools, "tool")
             .select("tool", "skill", "edits", "n_postings"))
+
+
+def description_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each posting's HTML description as headed sections of readable text."""
+    flat = cleaning.flatten_postings(inputs.kept(spark, tables_dir, distinct=False), cleaning.SURVIVOR_ORDER)
+    return sections.description_sections(
+        cleaning.choose_survivors(flat.select(*cleaning.SURVIVOR_ORDER, "id", "description_html")))
