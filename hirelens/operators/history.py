@@ -36,6 +36,39 @@ def posting_lifetime(records: DataFrame) -> DataFrame:
                           F.datediff(run_date("last_seen"), run_date("first_seen")).cast("int"))
 
 
+def found_days(records: DataFrame) -> DataFrame:
+    """(id, days, queries): the UTC dates on which each posting was found, and by which searches."""
+    return (_with_id(records).groupBy("id")
+            .agg(F.collect_set(run_date("fetched_at")).alias("days"), F.collect_set("query").alias("queries")))
+
+
+def listing_periods(found: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per posting and period in which it stayed listed: id, period (from 1),
+    first_day, last_day, n_days (dates on which it was found).
+
+    A period ends when a search that finds the posting at other times (``found``, see
+    :func:`found_days`) ran well on a later date, by ``outcomes``, and no search found
+    it on that date.  Dates without such a search say nothing.
+    """
+    searched = (outcomes.where(~F.col("failed")).groupBy("query")
+                .agg(F.collect_set(run_date("fetched_at")).alias("searched")))
+    between = F.filter("searched", lambda day: (day > F.col("first")) & (day < F.col("last")))
+    by_id = (found.select("id", "days", F.array_min("days").alias("first"), F.array_max("days").alias("last"),
+                          F.explode("queries").alias("query"))
+             .join(searched, "query", "left").groupBy("id")
+             .agg(F.any_value("days").alias("days"),
+                  F.array_distinct(F.flatten(F.collect_list(F.array_except(between, "days")))).alias("missed")))
+    days = by_id.select("id", F.explode(F.concat(
+        F.transform("days", lambda day: F.struct(day.alias("day"), F.lit(True).alias("seen"))),
+        F.transform("missed", lambda day: F.struct(day.alias("day"), F.lit(False).alias("seen"))))).alias("on")).select("id", "on.*")
+    # Dates with as many misses before them belong to one period.
+    misses = F.count_if(~F.col("seen")).over(Window.partitionBy("id").orderBy("day"))
+    return (days.withColumn("misses", misses).where("seen").groupBy("id", "misses")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_days"))
+            .select("id", F.row_number().over(Window.partitionBy("id").orderBy("first_day")).alias("period"),
+                    "first_day", "last_day", "n_days"))
+
+
 def daily_first_seen(records: DataFrame) -> DataFrame:
     """New ids per UTC day of their first run."""
     return (first_seen(records)

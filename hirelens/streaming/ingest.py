@@ -1,4 +1,4 @@
-"""Streaming ingest: keep jobs, skill counts, alerts and the quarantine
+"""Streaming ingest: keep jobs, skill counts, run totals and the quarantine
 current as records land.
 
 Each job appends what a micro-batch brought under its batch id: a replayed
@@ -34,8 +34,11 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return reader.parquet(landing_dir)
 
 
-def _start(stream: DataFrame, sink, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+def start(stream: DataFrame, sink, checkpoint_dir: str, available_now: bool = True,
+          output_mode: str = "append") -> StreamingQuery:
+    """Feed a ``foreachBatch`` sink with what has landed, or from now on every minute."""
+    writer = (stream.writeStream.foreachBatch(sink).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint_dir))
     return (writer.trigger(availableNow=True) if available_now
             else writer.trigger(processingTime="1 minute")).start()
 
@@ -145,7 +148,7 @@ class JobsTable:
 def start_jobs_stream(table: JobsTable, landing_dir: str, checkpoint_dir: str,
                       files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Feed ``table`` from a landing folder."""
-    return _start(landed_stream(table.spark, landing_dir, files_per_trigger), table, checkpoint_dir, available_now)
+    return start(landed_stream(table.spark, landing_dir, files_per_trigger), table, checkpoint_dir, available_now)
 
 
 def start_quarantine_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -163,58 +166,6 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).dropDuplicates([*RECORD_KEYS, "problem"])
 
 
-# --- announcements: each posting once ----------------------------------------
-
-class PostingAlerts:
-    """``foreachBatch`` sink that announces each posting id once, when the first
-    record of it is kept: ``alerts/`` holds (id, first_landed_at).  With
-    ``finished`` the page log is taken as complete from the start; otherwise a
-    held record can be older than the one that was announced."""
-
-    COLUMNS = ["fetched_at", "query", "page", "id", "landed_at"]
-
-    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, finished: bool = False):
-        self.spark, self.tables_dir, self.out_dir, self.finished = spark, tables_dir, out_dir, finished
-
-    def _new(self, waiting: DataFrame, decisions: DataFrame, before: int) -> DataFrame:
-        first = kept_in(waiting, decisions).groupBy("id").agg(F.min("landed_at").alias("first_landed_at"))
-        told = _stored(self.spark, f"{self.out_dir}/alerts")
-        return first if told is None else first.join(told.where(F.col("batch_id") < before), "id", "left_anti")
-
-    def _batches(self) -> DataFrame | None:
-        return _stored(self.spark, f"{self.out_dir}/batches")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        waiting, done = batch.where("id is not null").select(*self.COLUMNS), self._batches()
-        before = -1 if done is None else _last(done.where(F.col("batch_id") < batch_id))
-        if before >= 0:
-            waiting = waiting.unionByName(self.spark.read.parquet(f"{self.out_dir}/held/batch_id={before}"))
-        decisions = page_decisions(self.spark, self.tables_dir, self.finished)
-        (waiting.join(decisions, paging.BATCH_KEYS, "left_anti").select(*self.COLUMNS)
-         .write.mode("overwrite").parquet(f"{self.out_dir}/held/batch_id={batch_id}"))
-        (self._new(waiting, decisions, batch_id)
-         .write.mode("overwrite").parquet(f"{self.out_dir}/alerts/batch_id={batch_id}"))
-        _log(self.spark, f"{self.out_dir}/batches", "batch_id", batch_id)
-
-    def release(self, finished: bool = False) -> None:
-        """Announce held postings whose search has been settled since, without
-        waiting for another record.  Call it while the stream is stopped."""
-        last = _last(self._batches())
-        if last < 0:
-            return
-        held = self.spark.read.parquet(f"{self.out_dir}/held/batch_id={last}")
-        (self._new(held, page_decisions(self.spark, self.tables_dir, finished), last + 1)
-         .write.mode("append").parquet(f"{self.out_dir}/alerts/batch_id={last}"))
-
-    def alerts(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/alerts").select("id", "first_landed_at")
-
-
-def start_new_posting_alerts(alerts: PostingAlerts, landing_dir: str, checkpoint_dir: str,
-                             files_per_trigger: int | None = None) -> StreamingQuery:
-    return _start(landed_stream(alerts.spark, landing_dir, files_per_trigger), alerts, checkpoint_dir)
-
-
 # --- run volume alerts ---------------------------------------------------------
 
 class RunVolume:
@@ -222,9 +173,10 @@ class RunVolume:
 
     ``alerts/`` gets a ``warning`` when a run whose searches are all settled and
     landed is first known to be below ``minimum``, a run without any record
-    included, and a ``revision`` when the total changes after that.  Only the keys
-    of records are stored, and counted anew with each batch, so that repeated
-    landings and late page logs can't leave a total wrong.
+    included, and a ``revision`` when the total changes after that.  The stream drops
+    records that landed before, by their keys in its state; what is new is stored as one
+    count per page.  So a batch costs its own size and that of the page log, and a late
+    page log can't leave a total wrong.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, minimum: int = 500):
@@ -233,13 +185,12 @@ class RunVolume:
     def totals(self) -> DataFrame:
         """Distinct kept records of every logged run: fetched_at, total, below_target."""
         runs = tables.search_runs(self.spark, self.tables_dir).select("fetched_at").distinct()
-        landed = _stored(self.spark, f"{self.out_dir}/keys")
+        landed = _stored(self.spark, f"{self.out_dir}/pages")
         if landed is None:
             counted = runs.withColumn("n", F.lit(None).cast("long"))
         else:
             kept = kept_in(landed, page_decisions(self.spark, self.tables_dir, finished=True))
-            counted = runs.join(kept.select("fetched_at", *RECORD_KEYS).distinct()
-                                .groupBy("fetched_at").agg(F.count(F.lit(1)).alias("n")), "fetched_at", "left")
+            counted = runs.join(kept.groupBy("fetched_at").agg(F.sum("n").alias("n")), "fetched_at", "left")
         total = F.coalesce("n", F.lit(0))
         return counted.select("fetched_at", total.alias("total"), (total < self.minimum).alias("below_target"))
 
@@ -257,8 +208,8 @@ class RunVolume:
                 .where("settled").drop("settled"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.select("fetched_at", "query", *RECORD_KEYS)
-         .write.mode("overwrite").parquet(f"{self.out_dir}/keys/batch_id={batch_id}"))
+        (batch.groupBy(*paging.BATCH_KEYS, "page").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(f"{self.out_dir}/pages/batch_id={batch_id}"))
         now = self.totals().join(self._expected(), "fetched_at", "left")
         told = _stored(self.spark, f"{self.out_dir}/alerts")
         if told is None:
@@ -277,4 +228,6 @@ class RunVolume:
 
 def start_run_volume_stream(volume: RunVolume, landing_dir: str, checkpoint_dir: str,
                             files_per_trigger: int | None = None) -> StreamingQuery:
-    return _start(landed_stream(volume.spark, landing_dir, files_per_trigger), volume, checkpoint_dir)
+    new = (landed_stream(volume.spark, landing_dir, files_per_trigger)
+           .select(*paging.BATCH_KEYS, *RECORD_KEYS).dropDuplicates(RECORD_KEYS))
+    return start(new, volume, checkpoint_dir)

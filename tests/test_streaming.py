@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from hirelens.sources import schema
-from hirelens.streaming import ingest
+from hirelens.streaming import ingest, sightings
 
 RUN, LATER = "2026-06-01T00:00:00", "2026-06-08T00:00:00"
 
@@ -80,17 +80,44 @@ def test_skill_counts_fall_when_a_late_record_replaces_the_survivor(spark, landi
 
 
 def test_postings_are_announced_once_and_released_by_the_page_log(spark, landing):
-    alerts = ingest.PostingAlerts(spark, landing.tables, landing.out)
+    feed, told = sightings.SettledRecords(spark, landing.tables, landing.out), f"{landing.out}/told"
+
+    def announced():
+        sightings.start_new_posting_alerts(feed, told, f"{landing.out}/reader").awaitTermination()
+        return [(r.id, r.first_landed_at.day) for r in spark.read.parquet(told).orderBy("id").collect()]
+
     landing.log((RUN, 40), (LATER, 2))
     landing.land((RUN, 0, "a", []), (LATER, 0, "b", []), (LATER, 0, None, []))
-    ingest.start_new_posting_alerts(alerts, *landing.dirs).awaitTermination()
-    assert ids(alerts.alerts()) == ["b"]
+    sightings.start_settled_stream(feed, *landing.dirs).awaitTermination()
+    assert announced() == [("b", 1)]
     landing.land((LATER, 0, "b", []))
-    ingest.start_new_posting_alerts(alerts, *landing.dirs).awaitTermination()
+    sightings.start_settled_stream(feed, *landing.dirs).awaitTermination()
+    assert announced() == [("b", 1)]
     landing.log((RUN, 40), (RUN, 0), (LATER, 2))
-    alerts.release()
-    alerts.release(finished=True)
-    assert [(r.id, r.first_landed_at.day) for r in alerts.alerts().orderBy("id").collect()] == [("a", 1), ("b", 1)]
+    feed.release()
+    feed.release(finished=True)
+    assert announced() == [("a", 1), ("b", 1)]
+
+
+def test_returns_are_told_and_late_batches_revise_them(spark, landing):
+    runs = [f"202606{day:02}_000000" for day in (1, 2, 3, 4)]
+    landing.log(*((run, 2) for run in runs))
+    feed = sightings.SettledRecords(spark, landing.tables, landing.out)
+    periods = sightings.ListingPeriods(spark, landing.tables, landing.out)
+
+    def told(*records):
+        landing.land(*records)
+        sightings.start_settled_stream(feed, *landing.dirs).awaitTermination()
+        sightings.start_listing_periods(periods, feed, f"{landing.out}/reader").awaitTermination()
+        last = periods.changes()
+        last = last.where(last.batch_id == landing.n - 1).orderBy("id", "period").collect()
+        return [(r.id, r.period, r.first_day.day, r.last_day.day, r.n_days, r.kind) for r in last]
+
+    assert told((runs[0], 0, "a", []), (runs[0], 0, "b", [])) == [("a", 1, 1, 1, 1, "listed"), ("b", 1, 1, 1, 1, "listed")]
+    assert told((runs[2], 0, "a", []), (runs[0], 0, "b", [])) == [("a", 2, 3, 3, 1, "returned")]
+    assert told((runs[3], 0, "a", [])) == [("a", 2, 3, 4, 2, "continued")]
+    assert told((runs[1], 0, "a", [])) == [("a", 1, 1, 4, 4, "revised"), ("a", 2, 3, 4, 2, "withdrawn")]
+    assert [(r.id, r.period, r.n_days) for r in periods.periods().orderBy("id").collect()] == [("a", 1, 4), ("b", 1, 1)]
 
 
 def test_runs_without_records_warn_and_late_records_revise(spark, landing):
