@@ -1,7 +1,7 @@
 """Removal of lines that a corpus repeats, also with small edits.
 
-Lines are compared by edit distance over their UTF-8 bytes.  If two lines are at
-most t edits apart and one is cut into t + 1 segments, at least one segment occurs
+Lines are compared by edit distance over their UTF-8 bytes; how many edits are
+allowed follows the length of the shorter line.  If two lines are at most t edits apart and one is cut into t + 1 segments, at least one segment occurs
 unchanged in the other, near its own place.  So each line is indexed by its
 segments, under its length, and looked up by the few substrings that could match a
 segment of a line as long or up to t bytes shorter.  Candidates are verified with
@@ -56,32 +56,34 @@ class _Lines:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
 
-def segments(start: np.ndarray, length: np.ndarray, most: int):
+def segments(start: np.ndarray, length: np.ndarray, most: int, bytes_per_edit: int):
     """Substrings to look up for lines at ``start``: yields (chosen lines, length
     of the indexed line, segment number, substring start, its length).  Those of
     the line's own segments are the index entries."""
     for shorter in range(most + 1):
-        indexed = length - shorter
-        for i in range(most + 1):
-            size = indexed // (most + 1)
-            longer = indexed % (most + 1)
-            size_i = size + (i >= most + 1 - longer)
-            place = size * i + np.maximum(0, i - (most + 1 - longer))
-            for move in range(-i, i + 1):
-                if abs(move - shorter) <= most - i:
-                    fits = np.flatnonzero((place + move >= 0) & (place + move + size_i <= length) & (size_i > 0))
-                    yield fits, indexed[fits], i, (start + place + move)[fits], size_i[fits]
-
-
-def _sign(most: int, least_bytes: int, rows: int = 1 << 19):
+        allowed = np.minimum(most, (length - shorter) // bytes_per_edit)
+        for edits in range(max(shorter, 1), most + 1):
+            of = np.flatnonzero(allowed == edits)
+            indexed = length[of] - shorter
+            size, longer = indexed // (edits + 1), indexed % (edits + 1)
+            for i in range(edits + 1):
+                size_i = size + (i >= edits + 1 - longer)
+                place = size * i + np.maximum(0, i - (edits + 1 - longer))
+                for move in range(-i, i + 1):
+                    if abs(move - shorter) <= edits - i:
+                        fits = (place + move >= 0) & (place + move + size_i <= length[of]) & (size_i > 0)
+                        yield of[fits], indexed[fits], i, (start[of] + place + move)[fits], size_i[fits]
+
+
+def _sign(most: int, bytes_per_edit: int, rows: int = 1 << 19):
     def sign(batches):
         keys, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for batch in slices(batches, "text", _SLICE):
             lines = _Lines(batch.column("text"))
             _, one = np.unique(lines.id, return_index=True)
-            one = one[(lines.end - lines.start)[one] >= max(least_bytes, most + 1)]
+            one = one[(lines.end - lines.start)[one] >= bytes_per_edit]
             start, length, item = lines.start[one], (lines.end - lines.start)[one], lines.id[one]
-            for at, indexed, i, begin, size in segments(start, length, most):
+            for at, indexed, i, begin, size in segments(start, length, most, bytes_per_edit):
                 name = mix(indexed.astype(np.uint64) << np.uint64(8) | np.uint64(i))
                 keys.append(mix(lines.hash(begin, begin + size) ^ name).view(np.int64))
                 items.append(item[at])
@@ -92,7 +94,7 @@ def _sign(most: int, least_bytes: int, rows: int = 1 << 19):
     return sign
 
 
-def _bodies(least_bytes: int):
+def _bodies(bytes_per_edit: int):
     """Distinct lines with their length and a parity sketch: 256 bits that tell
     which pairs of neighbouring bytes occur an odd number of times.  One edit
     changes at most four of them, three if it inserts or deletes a byte."""
@@ -100,7 +102,7 @@ def _bodies(least_bytes: int):
         for batch in slices(batches, "text", _SLICE):
             lines = _Lines(batch.column("text"))
             _, one = np.unique(lines.id, return_index=True)
-            one = one[(lines.end - lines.start)[one] >= least_bytes]
+            one = one[(lines.end - lines.start)[one] >= bytes_per_edit]
             data = lines.data.tobytes()
             pair = (lines.data[:-1].astype(np.uint32) * np.uint32(257) + lines.data[1:]) * np.uint32(2654435761) >> np.uint32(24)
             spans = list(zip(lines.start[one].tolist(), lines.end[one].tolist(), strict=True))
@@ -111,11 +113,12 @@ def _bodies(least_bytes: int):
     return bodies
 
 
-def _may_match(most: int):
+def _may_match(most: int, bytes_per_edit: int):
     def near(p: Column, q: Column) -> Column:
         longer = F.abs(p["size"] - q["size"])
         differ = sum((F.bit_count(p["sketch"][i].bitwiseXOR(q["sketch"][i])) for i in range(4)), F.lit(0))
-        return (longer <= most) & (differ <= 4 * most - longer)
+        edits = F.least(F.lit(most), F.floor(F.least(p["size"], q["size"]) / bytes_per_edit))
+        return (longer <= edits) & (differ <= 4 * edits - longer)
     return near
 
 
@@ -143,26 +146,23 @@ def within(a: bytes, b: bytes, most: int) -> bool:
     return bool(reach[most] >> len(a) - len(b) + most & 1)
 
 
-def _verify(most: int):
+def _verify(most: int, bytes_per_edit: int):
     def verify(batches):
         for batch in slices(batches, "x", 1 << 20):
-            alike = [within(x, y, most) for x, y in zip(*(batch.column(c).to_pylist() for c in ("x", "y")), strict=True)]
+            alike = [within(x, y, min(most, min(len(x), len(y)) // bytes_per_edit)) for x, y in zip(*(batch.column(c).to_pylist() for c in ("x", "y")), strict=True)]
             yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
     return verify
 
 
-def _occurrences(least_bytes: int):
-    def occurrences(batches):
-        for batch in slices(batches, "text", _SLICE):
-            lines = _Lines(batch.column("text"))
-            data = lines.data.tobytes()
-            use = np.array([i for i, (a, b) in enumerate(zip(lines.start.tolist(), lines.end.tolist(), strict=True))
-                            if not data[a:b].isspace() and a < b], np.int64)
-            of = lines.text[use]
-            yield pa.record_batch({"doc": batch.column("doc").to_numpy()[of], "tag": batch.column("tag").to_numpy()[of],
-                                   "line": lines.number[use], "id": lines.id[use],
-                                   "long": pa.array((lines.end - lines.start)[use] >= least_bytes)})
-    return occurrences
+def _occurrences(batches):
+    for batch in slices(batches, "text", _SLICE):
+        lines = _Lines(batch.column("text"))
+        data = lines.data.tobytes()
+        use = np.array([i for i, (a, b) in enumerate(zip(lines.start.tolist(), lines.end.tolist(), strict=True))
+                        if not data[a:b].isspace() and a < b], np.int64)
+        of = lines.text[use]
+        yield pa.record_batch({"doc": batch.column("doc").to_numpy()[of], "tag": batch.column("tag").to_numpy()[of],
+                               "line": lines.number[use], "id": lines.id[use], "size": (lines.end - lines.start)[use]})
 
 
 def _without(text: str):
@@ -178,14 +178,17 @@ def _without(text: str):
     return cut
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int | None = None, least_bytes: int = 40) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int | None = None, bytes_per_edit: int = 12,
+                          repeated_bytes: int = 40) -> DataFrame:
     """Documents without the lines that the corpus repeats.
 
-    Lines at most ``edits`` byte edits apart are linked, and links make groups;
-    lines shorter than ``least_bytes`` bytes are only grouped with equal ones.
-    Of a group found in more than ``copies`` places, only the first place (smallest
-    doc_id, then line) stays.  By default that is one place, but six for lines
-    shorter than ``least_bytes``, which recur by chance.  Blank lines always stay.
+    Two lines are linked if one byte edit for every ``bytes_per_edit`` bytes of the
+    shorter line, and at most ``edits``, turns one into the other; links make groups.
+    Of a group whose further places hold at least ``repeated_bytes`` bytes (places times
+    its longest line), only the first place (smallest doc_id, then line) stays: a long
+    line goes when it is found again, a short one, which may recur by chance, when it is
+    found again and again.  With ``copies``, groups found in more places than that are
+    thinned instead.  Blank lines always stay.
 
     Returns all columns of ``docs`` with the new ``text``, and ``removed_lines``;
     a column of that name is replaced.  A null text stays null.  Rows that repeat a
@@ -197,16 +200,16 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, copies: int | None =
                        F.xxhash64("text").alias("tag"))
     texts = docs.select("doc", "tag", F.col("row.text").alias("text"))
     groups = similar_groups(
-        texts.select("text").mapInArrow(_sign(edits, least_bytes), ROWS),
-        lambda ids: (texts.select("text").mapInArrow(_bodies(least_bytes), "id long, about struct<size: long, sketch: array<long>>, body binary")
+        texts.select("text").mapInArrow(_sign(edits, bytes_per_edit), ROWS),
+        lambda ids: (texts.select("text").mapInArrow(_bodies(bytes_per_edit), "id long, about struct<size: long, sketch: array<long>>, body binary")
                      .join(ids, "id", "left_semi").dropDuplicates(["id"])),
-        _may_match(edits), lambda pairs: pairs.mapInArrow(_verify(edits), "a long, b long"))
-    places = kept(texts.mapInArrow(_occurrences(least_bytes), "doc long, tag long, line long, id long, long boolean")
-                  .join(groups, "id", "left").select("doc", "tag", "line", "long", F.coalesce("component", "id").alias("group")), "places")
-    most = F.when(F.col("long"), 1).otherwise(6) if copies is None else F.lit(copies)
+        _may_match(edits, bytes_per_edit), lambda pairs: pairs.mapInArrow(_verify(edits, bytes_per_edit), "a long, b long"))
+    places = kept(texts.mapInArrow(_occurrences, "doc long, tag long, line long, id long, size long")
+                  .join(groups, "id", "left").select("doc", "tag", "line", "size", F.coalesce("component", "id").alias("group")), "places")
+    repeated = (F.col("n") - 1) * F.col("size") >= repeated_bytes if copies is None else F.col("n") > copies
     often = (places.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc", "tag", "line")).alias("first"),
-                                         F.bool_or("long").alias("long"))
-             .where(F.col("n") > most).select("group", "first"))
+                                         F.max("size").alias("size"))
+             .where(repeated).select("group", "first"))
     gone = (places.join(often, "group").where(F.struct("doc", "tag", "line") != F.col("first"))
             .groupBy("doc", "tag").agg(F.collect_set("line").alias("gone")))
     # Columns travel under plain numbers, as ``docs`` may use any names.

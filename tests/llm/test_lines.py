@@ -24,7 +24,7 @@ def test_edit_distance(a, b, most):
     assert within(a, b, most) == (edits(a, b) <= most)
 
 
-def brute_force(rows, most, copies, least):
+def brute_force(rows, most, copies, per_edit):
     places = defaultdict(list)
     for d, t in sorted((d, t) for d, t in rows if t is not None):
         for i, line in enumerate(t.split("\n")):
@@ -39,7 +39,8 @@ def brute_force(rows, most, copies, least):
 
     for a in places:
         for b in places:
-            if a < b and min(len(a), len(b)) >= least and abs(len(a) - len(b)) <= most and edits(a, b) <= most:
+            allowed = min(most, min(len(a), len(b)) // per_edit)
+            if a < b and abs(len(a) - len(b)) <= allowed and edits(a, b) <= allowed:
                 label[root(a)] = root(b)
     groups = defaultdict(list)
     for x, at in places.items():
@@ -48,8 +49,8 @@ def brute_force(rows, most, copies, least):
     return {d: None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in rows}
 
 
-@pytest.mark.parametrize(("most", "copies", "least"), [(2, 3, 12), (1, 1, 6), (3, 6, 20)])
-def test_equals_brute_force(spark, most, copies, least):
+@pytest.mark.parametrize(("most", "copies", "per_edit"), [(2, 3, 6), (1, 1, 6), (3, 6, 5)])
+def test_equals_brute_force(spark, most, copies, per_edit):
     # Invented lines: templates with random single-character edits.
     rng = random.Random(most)
     templates = ["".join(rng.choices("abcdé ", k=rng.randint(1, 40))) for _ in range(25)]
@@ -63,9 +64,9 @@ def test_equals_brute_force(spark, most, copies, least):
 
     rows = [(500 - i, "\n".join(line() for _ in range(rng.randint(0, 5)))) for i in range(90)] + [(900, None), (901, "\n\n \n")]
     df = spark.createDataFrame([(*r, 3) for r in rows], "doc_id long, text string, removed_lines int").repartition(4)
-    out = remove_repeated_lines(df, most, copies, least)
+    out = remove_repeated_lines(df, most, copies, per_edit)
     assert out.columns == df.columns
-    assert {r.doc_id: r.text for r in out.collect()} == brute_force(rows, most, copies, least)
+    assert {r.doc_id: r.text for r in out.collect()} == brute_force(rows, most, copies, per_edit)
 
 
 def test_repeated_rows_missing_ids_and_empty_table(spark):
@@ -84,3 +85,9 @@ def test_long_lines_go_from_the_second_place_on(spark):
     out = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in out.collect()} == (
         {1: long, 2: "one", 3: "two"} | dict.fromkeys(range(4, 10), "Yes") | {10: short} | dict.fromkeys(range(11, 17), ""))
+
+
+def test_short_lines_that_differ_in_a_number_are_one_group(spark):
+    rows = [(i, f"Page {i} of 12\ntext {i}") for i in range(1, 10)]  # invented footers
+    out = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {i: t if i == 1 else f"text {i}" for i, t in rows}
