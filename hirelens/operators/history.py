@@ -195,12 +195,12 @@ def _fingerprint():
 
 
 def started_versions(stored: DataFrame | None, records: DataFrame) -> DataFrame:
-    """The versions that the records of a newer run start: (id, version, valid_from,
+    """The versions that the records of newer runs start: (id, version, valid_from,
     title, salary_max_raw, fp).
 
     Per id, the last stored version is compared with the new records in order: it goes on
     while the tracked values stay the same.  ``fp`` is the fingerprint of these values.
-    ``stored`` holds the versions started before; only those of the run's ids are looked at.
+    ``stored`` holds the versions started before; only those of the runs' ids are looked at.
     """
     tv = tracked_values(records).withColumn("fp", _fingerprint())
     if stored is None:
