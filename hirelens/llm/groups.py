@@ -3,8 +3,8 @@
 A similarity join first emits rows (key, id): items that are similar enough
 share at least one key.  :func:`similar_groups` turns them into connected
 groups without ever listing all pairs of a key's items: each item is compared
-with the smallest item of its key, the links found are joined to groups, and
-only where a key still spans several groups are the items of different groups
+with the smallest items of its keys, first with the one of most keys and then with
+those still in other groups, the links found are joined to groups, and only where a key still spans several groups are the items of different groups
 compared with each other.
 """
 
@@ -87,8 +87,19 @@ def similar_groups(rows: DataFrame, describe: Callable[[DataFrame], DataFrame],
         return kept(verify(pairs.join(x, "a").join(y, "b").where(near(F.col("p"), F.col("q")))
                            .select("a", "b", "x", "y")).distinct(), "similar", made)
 
-    found = links(members.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
+    # An item is most likely similar to the head with which it shares the most keys.
+    heads = members.groupBy(F.col("head").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    best = kept(heads.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b"), "best", made)
+    found = links(best)
     groups = components(found)
+    # Its other heads are compared only where that left them in another group.
+    group_a, group_b = (groups.select(F.col("id").alias(c), F.col("component").alias(f"group_{c}")) for c in "ab")
+    apart = (heads.join(best, ["a", "b"], "left_anti").join(group_a, "a", "left").join(group_b, "b", "left")
+             .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+    other = links(apart)
+    if not other.isEmpty():
+        found = found.union(other)
+        groups = components(found)
     # A key may still span several groups: compare the items outside its first
     # group with the others.  The summaries are checked within the join.
     placed = kept(members.select("key", "id").union(members.select("key", "head")).distinct()
@@ -96,10 +107,10 @@ def similar_groups(rows: DataFrame, describe: Callable[[DataFrame], DataFrame],
     split = (placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last"))
              .where("main < last").select("key", "main"))
     left = placed.join(split, "key").join(items.select("id", "about"), "id")
-    one, other = left.where("component != main").alias("one"), left.alias("other")
-    pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.component") != F.col("other.component"))
-                     & near(F.col("one.about"), F.col("other.about")))
-    more = links(pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct())
+    one, two = left.where("component != main").alias("one"), left.alias("two")
+    pairs = one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.component") != F.col("two.component"))
+                     & near(F.col("one.about"), F.col("two.about")))
+    more = links(pairs.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct())
     if not more.isEmpty():
         groups = components(found.union(more))
     delete(rows.sparkSession, made)  # the groups are a table of their own
