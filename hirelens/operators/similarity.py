@@ -136,10 +136,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "id", text_col: str = "
     # Heads differ from band to band, so no one text decides for all bands.
     head = buckets.groupBy("band", "bucket").agg(F.min_by("fp", F.xxhash64("fp", "band")).alias("other"))
     links = similar(buckets.join(head, ["band", "bucket"]).where("fp != other").select("fp", "other"))
-    placed = cut_lineage(buckets.join(signed, "fp").join(grouped(links), "node").select("band", "bucket", "fp", "n", "sig", "component"))
+    placed = cut_lineage(buckets.join(grouped(links).join(signed.select("fp", "node"), "node"), "fp").select("band", "bucket", "fp", "component"))
     split = (placed.groupBy("band", "bucket").agg(F.min("component").alias("main"), F.max("component").alias("last"))
              .where("main < last").select("band", "bucket", "main"))
-    spread = placed.join(split, ["band", "bucket"])
+    # A signature is larger than all else here, so it is added only where texts are left to compare.
+    spread = placed.join(split, ["band", "bucket"]).join(signed.select("fp", "n", "sig"), "fp")
     one, two = spread.where("component != main").alias("one"), spread.alias("two")
     # Of very similar texts, nearly all signature values agree; a sixth may differ by chance.
     agree = F.size(F.filter(F.zip_with("one.sig", "two.sig", lambda x, y: x == y), lambda same: same))

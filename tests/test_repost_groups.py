@@ -46,3 +46,13 @@ def test_templates_and_copies_against_all_pairs(spark, monkeypatch):
                 open_ += new
             assert reached == members and min(members) == g
     assert steps[0] == steps[1]
+
+
+def test_signatures_are_stored_once(spark, monkeypatch):
+    # A text lies in many buckets; its signature must not be stored with each of them.
+    stored, cut = [], similarity.cut_lineage
+    monkeypatch.setattr(similarity, "cut_lineage", lambda df: stored.append(df.columns) or cut(df))
+    words = [f"w{i}" for i in range(60)]
+    df = spark.createDataFrame([("a", " ".join(words)), ("b", " ".join(words[1:])), ("c", "another text")], "id string, text string")
+    assert sorted(map(tuple, similarity.near_duplicate_groups(df).collect())) == [("a", "a"), ("a", "b")]
+    assert sum("sig" in columns for columns in stored) == 1
