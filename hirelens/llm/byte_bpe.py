@@ -26,7 +26,7 @@ from .words import slices
 #: How the byte-level vocabularies split a text into pieces.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces a worker remembers before it starts afresh; this bounds memory only.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 
 
 class PerfectHash:

@@ -23,6 +23,7 @@ from .words import mix, runs, slices, words
 
 _NO_ID = -(2**63)
 _BITS = 512
+_SLICE = 1 << 18  # bytes of text at once; the working arrays take about fifty times as much
 _MANY = 8  # differences from which a subset without shingles gives no signature
 
 
@@ -96,14 +97,14 @@ def signatures(code: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate([*keys, np.zeros(0, np.uint64)]), np.concatenate([*sets, np.zeros(0, np.int64)])
 
 
-def _sign(n: int, percent: int, most: int = 1 << 20):
+def _sign(n: int, percent: int, most: int = 1 << 18):
     """Signatures of the documents as rows (key, id, head)."""
     def flush(held):
         return pa.record_batch(combined(*(np.concatenate(x) for x in zip(*held, strict=True))))
 
     def sign(batches):
-        held = []
-        for batch in slices(batches, "text"):
+        held, signed = [], np.zeros(0, np.uint64)
+        for batch in slices(batches, "text", _SLICE):
             ids = batch.column("id").to_numpy()
             code, first = shingle_sets(batch.column("text"), n)
             size = np.diff(first)
@@ -111,18 +112,21 @@ def _sign(n: int, percent: int, most: int = 1 << 20):
             whole = np.zeros(len(size), np.uint64)
             filled = np.flatnonzero(size > 0)
             whole[filled] = np.add.reduceat(code, first[filled]) if len(filled) else 0
-            # Of equal sets in a task only the smallest id gets signatures.
+            # Of equal sets met between two flushes only one gets signatures; the others share its sum.
             full = full[np.lexsort((ids[full], size[full], whole[full]))]
             new = np.append(True, (whole[full][1:] != whole[full][:-1]) | (size[full][1:] != size[full][:-1]))[: len(full)]
             one = np.zeros(len(size), bool)
             one[full[new]] = True
+            name = whole ^ mix(size)
+            one &= ~np.isin(name, signed)
+            signed = np.concatenate([signed, name[one]])
             key, of = signatures(code, first, percent)
             own = one[of]
             held.append((np.concatenate([key[own].view(np.int64), mix(whole[full]).view(np.int64)]),
                          np.concatenate([ids[of[own]], ids[full]])))
             if sum(len(k) for k, _ in held) > most:
                 yield flush(held)
-                held = []
+                held, signed = [], signed[:0]
         if held:
             yield flush(held)
     return sign
@@ -130,7 +134,7 @@ def _sign(n: int, percent: int, most: int = 1 << 20):
 
 def _sizes(n: int):
     def count(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE):
             _, first = shingle_sets(batch.column("text"), n)
             yield pa.record_batch([batch.column("id"), pa.array(np.diff(first))], names=["id", "size"])
     return count
@@ -141,7 +145,7 @@ def _describe(n: int):
     whether an odd number of shingles hash to i.  The sketches of two sets differ
     in at most as many bits as the sets do in shingles."""
     def describe(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE):
             code, first = shingle_sets(batch.column("text"), n)
             size = np.diff(first)
             place = np.repeat(np.arange(len(size)) * _BITS, size) + (mix(code) % np.uint64(_BITS)).astype(np.int64)
@@ -162,7 +166,7 @@ def _may_match(percent: int):
 
 def _similar(n: int, percent: int):
     def check(batches):
-        for batch in slices(batches, "x", 2 << 20):
+        for batch in slices(batches, "x", _SLICE):
             sets = [shingle_sets(batch.column(c), n) for c in ("x", "y")]
             alike = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):

@@ -1,7 +1,10 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
+from hirelens.llm import shingles
 from hirelens.llm.groups import components
 from hirelens.llm.shingles import near_duplicates
 
@@ -56,3 +59,25 @@ def test_long_chain_is_one_component(spark):
     ids = random.Random(1).sample(range(10_000), 300)
     edges = spark.createDataFrame(list(zip(ids, ids[1:], strict=False)), "a long, b long")
     assert {r.component for r in components(edges).collect()} == {min(ids)}
+
+
+@pytest.mark.parametrize("step", ["_sign", "_similar"])
+def test_working_memory_is_bounded(step):
+    # Invented texts, 12 MB in all.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(430)) for _ in range(4000)]
+    ids = list(range(len(texts)))
+    batch = pa.record_batch({"id": ids, "text": texts} if step == "_sign" else {"a": ids, "b": ids, "x": texts, "y": texts})
+    tracemalloc.start()
+    rows = sum(b.num_rows for b in getattr(shingles, step)(5, 80)(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows >= len(texts) and most < 48 << 20, most >> 20
+
+
+def test_only_one_of_equal_texts_is_signed():
+    # An invented text, repeated; a task takes it in several steps.
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = {n: sum(b.num_rows for b in shingles._sign(5, 80)(iter([pa.record_batch({"id": list(range(n)), "text": [text] * n})])))
+            for n in (1, 600)}
+    assert rows[600] == rows[1] + 599
