@@ -43,7 +43,8 @@ def publish_from_raw_batches(spark: SparkSession, raw_dir: str, out_dir: str,
     """
     taxonomy = taxonomy or skills.taxonomy_from_mapping()
     records = records_from_batches(spark, raw_dir)
-    jobs = cleaning.build_jobs(records, as_of=as_of, strict=strict)
+    survivors = cleaning.flatten_postings(batches.read_first_postings(spark, raw_dir))
+    jobs = cleaning.clean_jobs(survivors, as_of=as_of, strict=strict)
     write_table(jobs, f"{out_dir}/jobs")
     write_table(validation.validate_records(records), f"{out_dir}/quarantine")
     written = read_table(spark, f"{out_dir}/jobs")
